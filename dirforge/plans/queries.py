@@ -152,8 +152,11 @@ def master_list(spark: SparkSession, base: str) -> DataFrame:
 
 def master_table_replace(spark: SparkSession, base: str,
                          table: str = MASTER_TABLE) -> DataFrame:
-    """The master list loaded into a table that it replaces as a whole."""
-    replace_table(master_list(spark, base), table)
+    """The master list loaded into a table that it replaces as a whole.
+
+    A table new to the catalog is created in the shared scratch folder.
+    """
+    replace_table(master_list(spark, base), table, run_folder(spark, "master-table"))
     return spark.table(table).select(*MASTER_FIELDS)
 
 
