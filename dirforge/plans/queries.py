@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dirforge.config import CrawlConfig, MASTER_FIELDS, PageMarkers
 from dirforge.functions import clean as C
@@ -25,7 +26,7 @@ from dirforge.operators.features import page_features as parse_pages
 from dirforge.plans import flows
 from dirforge.session import run_folder
 from dirforge.sources import feeds, pages
-from dirforge.sources.sinks import replace_table
+from dirforge.sources.sinks import read_json, replace_table, write_json_replace_unless_empty
 from dirforge.sources.tables import read_table, table_path, vocabulary_terms
 from dirforge.streaming.export import run_export
 
@@ -34,6 +35,7 @@ log = logging.getLogger("dirforge")
 CONFIG = CrawlConfig()
 MARKERS = PageMarkers()
 MASTER_TABLE = "directory_master"
+MASTER_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MASTER_FIELDS])
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -171,10 +173,21 @@ def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
 
 
-def master_list_from_files(spark: SparkSession, base: str) -> DataFrame:
-    """The master list built from the readable stored feed files."""
+def master_list_from_files(spark: SparkSession, base: str,
+                           out: str | None = None) -> DataFrame:
+    """The master list built from the readable stored feed files.
+
+    Records are ordered by file name, then array position. The list replaces
+    the JSON Lines folder ``out`` (a fresh scratch folder by default), keeping
+    null fields; when no file adds a record nothing is written. Returns the
+    records as written.
+    """
     rows = feeds.scan_feeds(_t(spark, base, "feed_files"))
-    return CO.master_list(rows, ["file_name", "row_pos"])
+    master = CO.master_list(rows, ["file_name", "row_pos"])
+    out = out or run_folder(spark, "master-json")
+    if not write_json_replace_unless_empty(master, out, rows):
+        return spark.createDataFrame([], MASTER_SCHEMA)
+    return read_json(spark, out, MASTER_SCHEMA)
 
 
 # ----- field candidates -------------------------------------------------------
