@@ -83,6 +83,8 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.m = markers
         self.stack: list[_Node] = []
+        # Parent of top-level elements, so their siblings are tracked too.
+        self.root = _Node("#root", {}, 0)
         self.mode = "pre"           # pre (before/after head), head, body
         self.quirks = True
         self.order = 0
@@ -109,10 +111,9 @@ class PageParser(HTMLParser):
         self.open_text = None
         self.order += 1
         node = _Node(tag, attrs, self.order)
-        parent = self.stack[-1] if self.stack else None
-        prev = parent.last_child if parent is not None else None
-        if parent is not None:
-            parent.last_child = node
+        parent = self.stack[-1] if self.stack else self.root
+        prev = parent.last_child
+        parent.last_child = node
         flags = []
         if tag == "p":
             flags.append("p")
@@ -151,8 +152,6 @@ class PageParser(HTMLParser):
             self.anchors.append(node.anchor)
         if tag not in VOID:
             self.stack.append(node)
-        elif parent is not None:
-            parent.last_child = node
         return node
 
     def _close(self, node: _Node):
