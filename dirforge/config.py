@@ -16,8 +16,6 @@ class CrawlConfig:
     # Headings that introduce the two profile lists.
     specialties_heading: str = "Top Specialties"
     therapy_heading: str = "Types of Therapy"
-    # Recursion limits for following next-page links.
-    max_listing_depth: int = 10_000
 
     @property
     def redirect_prefix(self) -> str:

@@ -15,39 +15,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.functions.urls import url_key
+from dirforge.session import scratch_dir
 
 
-def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame,
-                       max_depth: int = 10_000) -> DataFrame:
+def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame) -> DataFrame:
     """All listing pages reached from each seed's start URL by next-page links.
 
     ``starts`` is (seed, url); ``next_links`` is (page_id, next_url). A chain
-    stops at a missing or failed page, a null link or a key already visited in
-    the same chain, so loops end. Written as a recursive query: each level is
-    one join of the frontier with the next-page edges.
+    stops at a missing or failed page, a null link or a page already visited in
+    the same chain, so loops end. Returns (seed, depth, url, page_id), where
+    ``url`` is the link as followed.
+
+    Every listing page has at most one next link, so a chain is a path that
+    may end in a loop. It is walked by pointer doubling rather than one join
+    per page: round r joins the pages reached so far with the table of jumps of
+    length 2^r, which reaches positions 2^r .. 2^(r+1)-1 of every chain at once,
+    then squares the jump table. Keeping the first visit per (seed, page) drops
+    everything after a loop closes. A chain of n pages takes about log2(n)
+    rounds; the loop ends when a round reaches no new page. Each round's tables
+    are checkpointed to the shared folder, so lineage stays short and a lost
+    executor replays at most one round.
     """
     spark = starts.sparkSession
-    keyed_latest = latest.select("url_key", "page_id")
-    start = (starts.select("seed", "url", url_key("url").alias("k"))
-             .join(keyed_latest, F.col("k") == F.col("url_key"))
-             .select("seed", "url", "page_id", "k"))
-    edges = (next_links.where(F.col("next_url").isNotNull())
-             .select(F.col("page_id").alias("src"), "next_url",
-                     url_key("next_url").alias("k"))
-             .join(keyed_latest, F.col("k") == F.col("url_key"))
-             .select("src", "next_url", F.col("page_id").alias("dst"), "k"))
-    query = f"""
-        WITH RECURSIVE chain(seed, depth, url, page_id, visited)
-        MAX RECURSION LEVEL {int(max_depth)} AS (
-          SELECT seed, 0, url, page_id, array(k) FROM {{start}}
-          UNION ALL
-          SELECT c.seed, c.depth + 1, e.next_url, e.dst, array_append(c.visited, e.k)
-          FROM chain c JOIN {{edges}} e ON c.page_id = e.src
-          WHERE NOT array_contains(c.visited, e.k)
-        )
-        SELECT seed, CAST(depth AS INT) AS depth, url, page_id FROM chain
-    """
-    return spark.sql(query, start=start, edges=edges)
+    scratch_dir(spark)
+    keyed = latest.select("url_key", "page_id")
+    reached = (starts.select("seed", "url", url_key("url").alias("k"))
+               .join(keyed, F.col("k") == F.col("url_key"))
+               .select("seed", F.lit(0).alias("depth"), "url", "page_id")
+               .checkpoint(eager=True))
+    # Jumps of one step: from a page to the page of its next link.
+    jump = (next_links.where(F.col("next_url").isNotNull())
+            .select(F.col("page_id").alias("src"), F.col("next_url").alias("url"),
+                    url_key("next_url").alias("k"))
+            .join(keyed, F.col("k") == F.col("url_key"))
+            .select("src", F.col("page_id").alias("dst"), "url")
+            .checkpoint(eager=True))
+    n_reached = reached.count()
+    span = 1
+    while True:
+        moved = (reached.join(jump, reached["page_id"] == jump["src"])
+                 .select("seed", (F.col("depth") + F.lit(span)).alias("depth"),
+                         jump["url"], F.col("dst").alias("page_id")))
+        merged = _first_visits(reached.unionByName(moved)).checkpoint(eager=True)
+        n_merged = merged.count()
+        if n_merged == n_reached:
+            break
+        reached, n_reached, span = merged, n_merged, span * 2
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = (a.join(b, F.col("a.dst") == F.col("b.src"))
+                .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
+                        F.col("b.url").alias("url"))
+                .checkpoint(eager=True))
+    return reached.select("seed", F.col("depth").cast("int").alias("depth"), "url", "page_id")
+
+
+def _first_visits(visits: DataFrame) -> DataFrame:
+    """The earliest visit of each page per seed (a partial aggregate)."""
+    first = F.min(F.struct("depth", "url")).alias("first")
+    return (visits.groupBy("seed", "page_id").agg(first)
+            .select("seed", "first.depth", "first.url", "page_id"))
 
 
 def join_profiles(reachable: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list
     features = features if features is not None else shared_features(snapshot, markers)
     latest = latest_fetches(snapshot)
     reach = crawl.reachable_listings(seed_urls(seeds, config.listing_base), latest,
-                                     extract.next_page_link(features, markers),
-                                     config.max_listing_depth)
+                                     extract.next_page_link(features, markers))
     linked = crawl.join_profiles(reach, extract.listing_links(features, markers), latest)
     fields = extract.profile_pages_extract(features, markers, config, only_profiles=False) \
         .drop("source_url")

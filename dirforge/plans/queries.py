@@ -361,16 +361,14 @@ def reachable_listings(spark: SparkSession, base: str) -> DataFrame:
     """Listing pages reached from each seed by next-page links."""
     snapshot, features, latest = _crawl_inputs(spark, base)
     starts = pages.seed_urls(_t(spark, base, "seeds"), CONFIG.listing_base)
-    return CR.reachable_listings(starts, latest, X.next_page_link(features, MARKERS),
-                                 CONFIG.max_listing_depth)
+    return CR.reachable_listings(starts, latest, X.next_page_link(features, MARKERS))
 
 
 def join_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Distinct fetched profiles linked from reachable listing pages."""
     snapshot, features, latest = _crawl_inputs(spark, base)
     starts = pages.seed_urls(_t(spark, base, "seeds"), CONFIG.listing_base)
-    reach = CR.reachable_listings(starts, latest, X.next_page_link(features, MARKERS),
-                                  CONFIG.max_listing_depth)
+    reach = CR.reachable_listings(starts, latest, X.next_page_link(features, MARKERS))
     return CR.join_profiles(reach, X.listing_links(features, MARKERS), latest)
 
 

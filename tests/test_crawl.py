@@ -150,3 +150,32 @@ def test_extract_then_clean_keeps_rows(spark, crawl_dir):
     providers = Q.extract_providers(spark, crawl_dir)
     cleaned = clean_providers(providers)
     assert cleaned.count() == providers.count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reachable_listings_matches_a_plain_walk(spark, data_root, folder):
+    import os
+    from dirforge.operators import extract as X
+    from dirforge.plans import flows
+    from dirforge.sources import pages
+    base = os.path.join(data_root, folder)
+    snapshot = Q._t(spark, base, "snapshot")
+    latest = {r.url_key: r.page_id for r in pages.latest_fetches(snapshot).collect()}
+    key_of = {r.url: r.k for r in spark.createDataFrame(
+        [(u,) for u in {r.next_url for r in X.next_page_link(
+            flows.shared_features(snapshot), Q.MARKERS).collect() if r.next_url}
+         | {r.url for r in Q.seed_urls(spark, base).collect()}], "url string")
+        .select("url", Q.CR.url_key("url").alias("k")).collect()}
+    nxt = {r.page_id: r.next_url for r in X.next_page_link(
+        flows.shared_features(snapshot), Q.MARKERS).collect()}
+    want = []
+    for seed in Q.seed_urls(spark, base).collect():
+        url, depth, seen = seed.url, 0, set()
+        while url is not None and key_of[url] in latest and key_of[url] not in seen:
+            page = latest[key_of[url]]
+            seen.add(key_of[url])
+            want.append((seed.seed, depth, url, page))
+            url, depth = nxt.get(page), depth + 1
+    got = sorted(tuple(r) for r in Q.reachable_listings(spark, base).collect())
+    assert got == sorted(want)
+    assert len(want) > 0
