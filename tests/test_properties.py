@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -23,14 +25,34 @@ def test_format_phone_idempotent(spark, values):
     assert once.collect() == twice.collect()
 
 
+def _canonical_tags_by_hand(tags):
+    if tags is None:
+        return None
+    kept = {t.strip() for t in tags if t is not None} - {""}
+    return ", ".join(sorted(kept))
+
+
 @settings(**SETTINGS)
 @given(st.lists(st.one_of(st.none(), st.lists(st.one_of(st.none(), text), max_size=5)),
-                min_size=1, max_size=30))
-def test_canonical_tags_idempotent(spark, values):
-    df = spark.createDataFrame([(v,) for v in values], "v array<string>")
-    once = df.select(C.canonical_tags("v", df.schema["v"].dataType).alias("v"))
-    twice = once.select(C.canonical_tags("v", once.schema["v"].dataType).alias("v"))
-    assert once.collect() == twice.collect()
+                min_size=1, max_size=30),
+       st.randoms(use_true_random=False))
+def test_canonical_tags_ignores_order_and_repeats(spark, values, rnd):
+    # A list element is taken whole, so the law is about the list, not about
+    # feeding the joined string back in: shuffling and repeating elements must
+    # not change the result, which must equal a by-hand computation.
+    shuffled = []
+    for v in values:
+        if v is None:
+            shuffled.append(None)
+        else:
+            w = v + [rnd.choice(v)] if v else []
+            rnd.shuffle(w)
+            shuffled.append(w)
+    df = spark.createDataFrame(list(zip(values, shuffled)), "v array<string>, w array<string>")
+    got = df.select(C.canonical_tags("v", df.schema["v"].dataType).alias("v"),
+                    C.canonical_tags("w", df.schema["w"].dataType).alias("w")).collect()
+    for (v, _), row in zip(zip(values, shuffled), got):
+        assert row.v == row.w == _canonical_tags_by_hand(v)
 
 
 @settings(**SETTINGS)
@@ -45,7 +67,7 @@ def test_dedupe_ignores_partitioning(spark, rows, parts):
     keys = [F.col("name"), C.url_dedupe_key("website")]
     a = CO.dedupe_keep_first(df, keys, ["source_rank", "row_pos"])
     b = CO.dedupe_keep_first(df.repartition(parts), keys, ["source_rank", "row_pos"])
-    assert sorted(a.collect()) == sorted(b.collect())
+    assert Counter(a.collect()) == Counter(b.collect())
     # Brute force: the first row per key in (source_rank, row_pos) order.
     first = {}
     for row in sorted(data, key=lambda r: (r[2], r[3])):
@@ -54,4 +76,4 @@ def test_dedupe_ignores_partitioning(spark, rows, parts):
                site.lower().removeprefix("https://").removeprefix("http://")
                .removeprefix("www.").strip("/"))
         first.setdefault(key, row)
-    assert sorted(tuple(r) for r in a.collect()) == sorted(first.values())
+    assert Counter(tuple(r) for r in a.collect()) == Counter(first.values())
