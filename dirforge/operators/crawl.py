@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.functions.urls import url_key
-from dirforge.session import scratch_dir
+from dirforge.session import cut_lineage
 
 
 def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame) -> DataFrame:
@@ -36,36 +36,32 @@ def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFra
     are checkpointed to the shared folder, so lineage stays short and a lost
     executor replays at most one round.
     """
-    spark = starts.sparkSession
-    scratch_dir(spark)
     keyed = latest.select("url_key", "page_id")
-    reached = (starts.select("seed", "url", url_key("url").alias("k"))
-               .join(keyed, F.col("k") == F.col("url_key"))
-               .select("seed", F.lit(0).alias("depth"), "url", "page_id")
-               .checkpoint(eager=True))
+    reached = cut_lineage(starts.select("seed", "url", url_key("url").alias("k"))
+                          .join(keyed, F.col("k") == F.col("url_key"))
+                          .select("seed", F.lit(0).alias("depth"), "url", "page_id"),
+                          "chain-start")
     # Jumps of one step: from a page to the page of its next link.
-    jump = (next_links.where(F.col("next_url").isNotNull())
-            .select(F.col("page_id").alias("src"), F.col("next_url").alias("url"),
-                    url_key("next_url").alias("k"))
-            .join(keyed, F.col("k") == F.col("url_key"))
-            .select("src", F.col("page_id").alias("dst"), "url")
-            .checkpoint(eager=True))
+    jump = cut_lineage(next_links.where(F.col("next_url").isNotNull())
+                       .select(F.col("page_id").alias("src"), F.col("next_url").alias("url"),
+                               url_key("next_url").alias("k"))
+                       .join(keyed, F.col("k") == F.col("url_key"))
+                       .select("src", F.col("page_id").alias("dst"), "url"), "chain-jump")
     n_reached = reached.count()
     span = 1
     while True:
         moved = (reached.join(jump, reached["page_id"] == jump["src"])
                  .select("seed", (F.col("depth") + F.lit(span)).alias("depth"),
                          jump["url"], F.col("dst").alias("page_id")))
-        merged = _first_visits(reached.unionByName(moved)).checkpoint(eager=True)
+        merged = cut_lineage(_first_visits(reached.unionByName(moved)), "chain-reached")
         n_merged = merged.count()
         if n_merged == n_reached:
             break
         reached, n_reached, span = merged, n_merged, span * 2
         a, b = jump.alias("a"), jump.alias("b")
-        jump = (a.join(b, F.col("a.dst") == F.col("b.src"))
-                .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
-                        F.col("b.url").alias("url"))
-                .checkpoint(eager=True))
+        jump = cut_lineage(a.join(b, F.col("a.dst") == F.col("b.src"))
+                           .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
+                                   F.col("b.url").alias("url")), "chain-jump")
     return reached.select("seed", F.col("depth").cast("int").alias("depth"), "url", "page_id")
 
 

@@ -1,8 +1,10 @@
 """Page parsing as a Spark stage: each usable page becomes one features row.
 
 This is the only Python stage of extraction. Pages are filtered (status and
-body) and pruned to four columns before they reach Python, and ``html`` is
-dropped here, so no later shuffle carries page bodies.
+body) and pruned to five columns before they reach Python, and ``html`` is
+dropped here, so no later shuffle carries page bodies. The features keep each
+page's ``fetched_at``, so the latest fetch per request key can be chosen from
+them without reading page bodies again.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ FEATURES_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("request_url", _S),
     T.StructField("url", _S),
+    T.StructField("fetched_at", T.TimestampType()),
     T.StructField("is_profile", T.BooleanType()),
     T.StructField("anchors", T.ArrayType(ANCHOR_TYPE)),
     T.StructField("name_nodes", _STRINGS),
@@ -48,22 +51,25 @@ FEATURES_SCHEMA = T.StructType([
 ])
 
 
+# Columns copied from the snapshot as Arrow arrays; the rest come from parsing.
+PASS_THROUGH = ["page_id", "request_url", "url", "fetched_at"]
+PARSED_SCHEMA = T.StructType([f for f in FEATURES_SCHEMA.fields if f.name not in PASS_THROUGH])
+
+
 def _parse_pages(markers: dict):
     arrow_schema = to_arrow_schema(FEATURES_SCHEMA)
+    parsed_schema = to_arrow_schema(PARSED_SCHEMA)
 
     def parse(batches):
         from dirforge.operators.html_tree import page_features as parse_page
         for batch in batches:
-            cols = batch.to_pydict()
-            rows = []
-            for pid, req, url, html in zip(cols["page_id"], cols["request_url"],
-                                           cols["url"], cols["html"]):
-                row = parse_page(html, url, markers)
-                row["page_id"] = pid
-                row["request_url"] = req
-                row["url"] = url
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            urls = batch.column("url").to_pylist()
+            htmls = batch.column("html").to_pylist()
+            parsed = pa.RecordBatch.from_pylist(
+                [parse_page(html, url, markers) for html, url in zip(htmls, urls)],
+                schema=parsed_schema)
+            copied = [batch.column(n).cast(arrow_schema.field(n).type) for n in PASS_THROUGH]
+            yield pa.RecordBatch.from_arrays(copied + parsed.columns, schema=arrow_schema)
 
     return parse
 
@@ -78,7 +84,7 @@ def page_features(snapshot: DataFrame, markers: PageMarkers = PageMarkers(),
     """
     spark = snapshot.sparkSession
     ensure_workers_can_import(spark)
-    pages = usable_pages(snapshot).select("page_id", "request_url", "url", "html")
+    pages = usable_pages(snapshot).select(*PASS_THROUGH, "html")
     target = min_partitions or spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < target:
         pages = pages.repartition(target)

@@ -10,8 +10,8 @@ from dirforge.operators import crawl, extract
 from dirforge.operators.clean import clean_providers
 from dirforge.operators.consolidate import master_list, union_feeds
 from dirforge.operators.features import page_features
-from dirforge.session import scratch_dir
-from dirforge.sources.pages import latest_fetches, seed_urls
+from dirforge.session import cut_lineage
+from dirforge.sources.pages import latest_per_key, seed_urls
 
 FEED_ORDER = ["source_rank", "row_pos"]
 # Order of a consolidation that mixes the raw feeds (group 0) with the records
@@ -24,10 +24,9 @@ def shared_features(snapshot: DataFrame, markers: PageMarkers = PageMarkers()) -
 
     Several joins read the features; checkpointing parses each page once and
     cuts the lineage, so a lost executor re-reads written features instead of
-    re-parsing pages.
+    re-parsing pages, and no later step reads page bodies again.
     """
-    scratch_dir(snapshot.sparkSession)
-    return page_features(snapshot, markers).checkpoint(eager=True)
+    return cut_lineage(page_features(snapshot, markers), "page-features")
 
 
 def extract_providers(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
@@ -47,7 +46,7 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list
                           features: DataFrame | None = None) -> DataFrame:
     """Provider records with the page_id of their profile page."""
     features = features if features is not None else shared_features(snapshot, markers)
-    latest = latest_fetches(snapshot)
+    latest = latest_per_key(features)
     reach = crawl.reachable_listings(seed_urls(seeds, config.listing_base), latest,
                                      extract.next_page_link(features, markers))
     linked = crawl.join_profiles(reach, extract.listing_links(features, markers), latest)

@@ -354,7 +354,8 @@ def site_pages_extract(spark: SparkSession, base: str) -> DataFrame:
 
 def _crawl_inputs(spark: SparkSession, base: str):
     snapshot = _t(spark, base, "snapshot")
-    return snapshot, flows.shared_features(snapshot, MARKERS), pages.latest_fetches(snapshot)
+    features = flows.shared_features(snapshot, MARKERS)
+    return snapshot, features, pages.latest_per_key(features)
 
 
 def reachable_listings(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here benefits from. Adaptive execution coalesces small
 # shuffle partitions and splits skewed join partitions at run time.
@@ -64,3 +64,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder path (not yet created) under the scratch folder."""
     base = scratch_dir(spark)
     return os.path.join(base, "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """``df`` computed once, written as a table to the shared scratch folder
+    and read back.
+
+    Writing runs the plan in a single job (a reliable checkpoint runs it
+    twice unless the rows are cached first), and the result reads Parquet
+    files, so later steps prune columns and push filters into the read. A lost
+    executor re-reads the written files instead of replaying the plan.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

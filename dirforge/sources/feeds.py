@@ -87,9 +87,8 @@ def scan_feeds(feed_files: DataFrame, warn: bool = True) -> DataFrame:
     """
     parsed = parse_feed_files(feed_files)
     if warn:
-        from dirforge.session import scratch_dir
-        scratch_dir(feed_files.sparkSession)
-        parsed = parsed.checkpoint(eager=True)
+        from dirforge.session import cut_lineage
+        parsed = cut_lineage(parsed, "feed-files")
         warn_skipped_files(parsed)
     return feed_rows(parsed)
 

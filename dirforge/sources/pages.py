@@ -45,13 +45,20 @@ def distinct_urls(snapshot: DataFrame) -> DataFrame:
 
 
 def latest_fetches(snapshot: DataFrame) -> DataFrame:
-    """The latest usable fetch per request key (ties: greatest page_id).
+    """The latest usable fetch per request key (ties: greatest page_id)."""
+    return latest_per_key(usable_pages(snapshot))
 
-    A max over a struct is a partial aggregate, so a key fetched very often is
-    reduced on the map side before the shuffle.
+
+def latest_per_key(fetches: DataFrame) -> DataFrame:
+    """The latest of ``fetches`` per request key (ties: greatest page_id).
+
+    ``fetches`` holds usable fetches with page_id, request_url, url and
+    fetched_at, such as the page features. A max over a struct is a partial
+    aggregate, so a key fetched very often is reduced on the map side before
+    the shuffle.
     """
     best = F.max(F.struct("fetched_at", "page_id", "request_url", "url")).alias("best")
-    return (usable_pages(snapshot)
+    return (fetches
             .select(url_key("request_url").alias("url_key"), "fetched_at", "page_id",
                     "request_url", "url")
             .groupBy("url_key").agg(best)
