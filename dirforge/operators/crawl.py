@@ -85,6 +85,47 @@ def join_profiles(reachable: DataFrame, links: DataFrame, latest: DataFrame) ->
             .select("url_key", "page_id", F.col("url").alias("source_url")))
 
 
+def seed_profiles(reachable: DataFrame, links: DataFrame, latest: DataFrame) -> DataFrame:
+    """(seed, page_id): each distinct fetched profile linked from a seed's chain.
+
+    A profile linked from the chains of two seeds counts once for each.
+    """
+    keys = (reachable.select("seed", "page_id")
+            .join(links.select("page_id", "profile_url"), "page_id")
+            .select("seed", url_key("profile_url").alias("url_key")).distinct())
+    return keys.join(latest.select("url_key", "page_id"), "url_key").select("seed", "page_id")
+
+
+RUN_COUNT_COLUMNS = ["listing_pages", "profile_links", "profiles", "with_site", "with_about"]
+
+
+def crawl_run_counts(starts: DataFrame, reachable: DataFrame, links: DataFrame,
+                     per_seed: DataFrame, attached: DataFrame) -> DataFrame:
+    """Per seed: listing pages reached, profile links on them (repeats
+    counted), distinct fetched profiles, and how many of those got a site page
+    and an about page.
+
+    ``per_seed`` comes from ``seed_profiles``; ``attached`` is (page_id,
+    site_page_id, about_page_id) of profile pages. Every seed gets one row; a
+    seed that reached nothing has zero counts. All counts are partial
+    aggregates, so a seed holding most of the crawl is reduced map-side.
+    """
+    listing = reachable.groupBy("seed").agg(F.count(F.lit(1)).alias("listing_pages"))
+    link_rows = (reachable.select("seed", "page_id")
+                 .join(links.select("page_id"), "page_id")
+                 .groupBy("seed").agg(F.count(F.lit(1)).alias("profile_links")))
+    profiles = (per_seed.join(attached, "page_id", "left")
+                .groupBy("seed").agg(F.count(F.lit(1)).alias("profiles"),
+                                     F.count("site_page_id").alias("with_site"),
+                                     F.count("about_page_id").alias("with_about")))
+    seeds = starts.select("seed", F.col("url").alias("start_url")).dropDuplicates(["seed"])
+    out = (seeds.join(listing, "seed", "left").join(link_rows, "seed", "left")
+           .join(profiles, "seed", "left"))
+    return out.select("seed", "start_url",
+                      *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
+                        for c in RUN_COUNT_COLUMNS])
+
+
 def latest_profiles(profiles: DataFrame, latest: DataFrame) -> DataFrame:
     """Profile pages that are the latest usable fetch of their key."""
     return profiles.join(latest.select("page_id"), "page_id", "left_semi")

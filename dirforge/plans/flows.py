@@ -65,6 +65,32 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list
         crawl.appended_description().alias("self_description"), "tags")
 
 
+def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
+                     about_terms: list[str], config: CrawlConfig = CrawlConfig(),
+                     markers: PageMarkers = PageMarkers(),
+                     features: DataFrame | None = None) -> DataFrame:
+    """The crawl's reach per seed, as the extract flow follows it.
+
+    Counts listing pages, profile links, distinct fetched profiles and the
+    profiles that got a site page and an about page, so a run can be checked
+    for reach and loss without reading its logs.
+    """
+    features = features if features is not None else shared_features(snapshot, markers)
+    latest = latest_per_key(features)
+    starts = seed_urls(seeds, config.listing_base)
+    reach = crawl.reachable_listings(starts, latest, extract.next_page_link(features, markers))
+    links = extract.listing_links(features, markers)
+    per_seed = crawl.seed_profiles(reach, links, latest)
+    fields = (extract.profile_pages_extract(features, markers, config, only_profiles=False)
+              .select("page_id", "redirect_url")
+              .join(per_seed.select("page_id").distinct(), "page_id", "left_semi"))
+    facts = crawl.site_facts(extract.site_pages_extract(features, tag_terms, about_terms, config),
+                             latest, extract.about_text(features))
+    attached = crawl.attach_sites(fields, facts).select("page_id", "site_page_id",
+                                                         "about_page_id")
+    return crawl.crawl_run_counts(starts, reach, links, per_seed, attached)
+
+
 def provider_feed(providers: DataFrame, order_col: str | None = None) -> DataFrame:
     """Provider records as one consolidation feed (``website_link`` is an alias)."""
     cols = [c for c in ("name", "phone", "website_link", "address", "city", "email",

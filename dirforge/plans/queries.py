@@ -408,6 +408,14 @@ def extract_providers(spark: SparkSession, base: str) -> DataFrame:
         _terms(spark, base, "about"), CONFIG, MARKERS)
 
 
+def crawl_run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per seed: listing pages, profile links, profiles, and those with a site
+    page and an about page."""
+    return flows.crawl_run_counts(
+        _t(spark, base, "seeds"), _t(spark, base, "snapshot"), _terms(spark, base, "tag"),
+        _terms(spark, base, "about"), CONFIG, MARKERS)
+
+
 def crawl_to_master(spark: SparkSession, base: str) -> DataFrame:
     """Extract, clean and consolidate with the raw feeds into one master list."""
     return flows.crawl_to_master(

@@ -9,11 +9,10 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from dirforge.session import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from dirforge.session import local_session
     session = local_session(cores=8, shuffle_partitions=8, app_name="dirforge-tests")
     yield session
 

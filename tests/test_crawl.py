@@ -179,3 +179,45 @@ def test_reachable_listings_matches_a_plain_walk(spark, data_root, folder):
     got = sorted(tuple(r) for r in Q.reachable_listings(spark, base).collect())
     assert got == sorted(want)
     assert len(want) > 0
+
+
+def test_crawl_run_counts(spark, crawl_dir):
+    got = {r.seed: tuple(r)[1:] for r in Q.crawl_run_counts(spark, crawl_dir).collect()}
+    assert got == {
+        "Test County": (BASE + "test-county", 2, 6, 4, 4, 2),
+        "  Nowhere": (BASE + "--nowhere", 0, 0, 0, 0, 0),
+    }
+
+
+def _plain_url_key(url):
+    base = url.split("#", 1)[0]
+    if "?" not in base:
+        return base
+    path, query = base.split("?", 1)
+    return path + "?" + "&".join(sorted(query.split("&")))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_crawl_run_counts_match_a_plain_count(spark, data_root, folder):
+    import os
+    from collections import defaultdict
+    base = os.path.join(data_root, folder)
+    latest = {r.url_key: r.page_id for r in Q.latest_fetches(spark, base).collect()}
+    sites = {r.page_id: r.site_page_id for r in Q.join_sites(spark, base).collect()}
+    abouts = {r.page_id: r.about_page_id for r in Q.join_about(spark, base).collect()}
+    links = defaultdict(list)
+    for r in Q.listing_links(spark, base).collect():
+        links[r.page_id].append(r.profile_url)
+    pages_of = defaultdict(set)
+    for r in Q.reachable_listings(spark, base).collect():
+        pages_of[r.seed].add(r.page_id)
+    want = {}
+    for s in Q.seed_urls(spark, base).collect():
+        hrefs = [u for p in pages_of[s.seed] for u in links[p]]
+        profiles = {latest[k] for k in {_plain_url_key(u) for u in hrefs} if k in latest}
+        want[s.seed] = (s.url, len(pages_of[s.seed]), len(hrefs), len(profiles),
+                        sum(sites.get(p) is not None for p in profiles),
+                        sum(abouts.get(p) is not None for p in profiles))
+    got = {r.seed: tuple(r)[1:] for r in Q.crawl_run_counts(spark, base).collect()}
+    assert got == want
+    assert sum(v[3] for v in want.values()) > 0
