@@ -56,6 +56,11 @@ PASS_THROUGH = ["page_id", "request_url", "url", "fetched_at"]
 PARSED_SCHEMA = T.StructType([f for f in FEATURES_SCHEMA.fields if f.name not in PASS_THROUGH])
 
 
+# Pages parsed per output batch: bounds the Python objects alive at once, even
+# when the session sends larger Arrow batches.
+PARSE_SLICE_ROWS = 256
+
+
 def _parse_pages(markers: dict):
     arrow_schema = to_arrow_schema(FEATURES_SCHEMA)
     parsed_schema = to_arrow_schema(PARSED_SCHEMA)
@@ -63,13 +68,15 @@ def _parse_pages(markers: dict):
     def parse(batches):
         from dirforge.operators.html_tree import page_features as parse_page
         for batch in batches:
-            urls = batch.column("url").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            parsed = pa.RecordBatch.from_pylist(
-                [parse_page(html, url, markers) for html, url in zip(htmls, urls)],
-                schema=parsed_schema)
-            copied = [batch.column(n).cast(arrow_schema.field(n).type) for n in PASS_THROUGH]
-            yield pa.RecordBatch.from_arrays(copied + parsed.columns, schema=arrow_schema)
+            for start in range(0, batch.num_rows, PARSE_SLICE_ROWS):
+                part = batch.slice(start, PARSE_SLICE_ROWS)
+                urls = part.column("url").to_pylist()
+                htmls = part.column("html").to_pylist()
+                parsed = pa.RecordBatch.from_pylist(
+                    [parse_page(html, url, markers) for html, url in zip(htmls, urls)],
+                    schema=parsed_schema)
+                copied = [part.column(n).cast(arrow_schema.field(n).type) for n in PASS_THROUGH]
+                yield pa.RecordBatch.from_arrays(copied + parsed.columns, schema=arrow_schema)
 
     return parse
 

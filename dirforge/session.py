@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job here benefits from. Adaptive execution coalesces small
 # shuffle partitions and splits skewed join partitions at run time.
@@ -16,9 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Page parsing receives whole HTML bodies in Arrow batches; a bounded row
-    # count keeps one batch of large pages within a Python worker's memory.
+    # Page parsing receives whole HTML bodies in Arrow batches; bounding rows
+    # and bytes keeps one batch of large pages within a Python worker's memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,7 +77,17 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     files, so later steps prune columns and push filters into the read. A lost
     executor re-reads the written files instead of replaying the plan.
     """
+    return write_stage(df, label)[0]
+
+
+def write_stage(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
+    """Like ``cut_lineage``, also returning the number of rows written.
+
+    The rows are counted while they are written, so knowing the count costs
+    no extra job.
+    """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    seen = Observation(f"{label}-rows")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])

@@ -82,7 +82,7 @@ def warn_skipped_files(parsed: DataFrame) -> int:
 def scan_feeds(feed_files: DataFrame, warn: bool = True) -> DataFrame:
     """Rows of every readable feed file, in file and array order.
 
-    The parsed files are checkpointed to the shared scratch folder so that
+    The parsed files are written once to the shared scratch folder so that
     warning about skipped files and reading the rows parse each body once.
     """
     parsed = parse_feed_files(feed_files)
