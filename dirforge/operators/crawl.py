@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.functions.urls import url_key
-from dirforge.session import write_stage
+from dirforge.session import checkpoint_counted
 
 
 def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame) -> DataFrame:
@@ -33,37 +33,36 @@ def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFra
     then squares the jump table. Keeping the first visit per (seed, page) drops
     everything after a loop closes. A chain of n pages takes about log2(n)
     rounds; the loop ends when a round reaches no new page or no jump is left.
-    Each round's tables are written to the shared scratch folder and counted
-    while they are written, so lineage stays short, deciding whether to go on
-    costs no extra job, and a lost executor replays at most one round.
+    Each round's tables are checkpointed to the shared scratch folder and
+    counted while they are written, so lineage stays short, deciding whether
+    to go on costs no extra job, and a lost executor replays at most one round.
     """
     keyed = latest.select("url_key", "page_id")
-    reached, n_reached = write_stage(
+    reached, n_reached = checkpoint_counted(
         starts.select("seed", "url", url_key("url").alias("k"))
         .join(keyed, F.col("k") == F.col("url_key"))
-        .select("seed", F.lit(0).alias("depth"), "url", "page_id"), "chain-start")
+        .select("seed", F.lit(0).alias("depth"), "url", "page_id"))
     # Jumps of one step: from a page to the page of its next link.
-    jump, n_jump = write_stage(
+    jump, n_jump = checkpoint_counted(
         next_links.where(F.col("next_url").isNotNull())
         .select(F.col("page_id").alias("src"), F.col("next_url").alias("url"),
                 url_key("next_url").alias("k"))
         .join(keyed, F.col("k") == F.col("url_key"))
-        .select("src", F.col("page_id").alias("dst"), "url"), "chain-jump")
+        .select("src", F.col("page_id").alias("dst"), "url"))
     span = 1
     while n_reached > 0 and n_jump > 0:
         moved = (reached.join(jump, reached["page_id"] == jump["src"])
                  .select("seed", (F.col("depth") + F.lit(span)).alias("depth"),
                          jump["url"], F.col("dst").alias("page_id")))
-        merged, n_merged = write_stage(_first_visits(reached.unionByName(moved)),
-                                       "chain-reached")
+        merged, n_merged = checkpoint_counted(_first_visits(reached.unionByName(moved)))
         if n_merged == n_reached:
             break
         reached, n_reached, span = merged, n_merged, span * 2
         a, b = jump.alias("a"), jump.alias("b")
-        jump, n_jump = write_stage(
+        jump, n_jump = checkpoint_counted(
             a.join(b, F.col("a.dst") == F.col("b.src"))
             .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"),
-                    F.col("b.url").alias("url")), "chain-jump")
+                    F.col("b.url").alias("url")))
     return reached.select("seed", F.col("depth").cast("int").alias("depth"), "url", "page_id")
 
 

@@ -69,25 +69,28 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
-    """``df`` computed once, written as a table to the shared scratch folder
-    and read back.
+    """``df`` computed once, written as a Parquet table to the shared scratch
+    folder and read back.
 
-    Writing runs the plan in a single job (a reliable checkpoint runs it
-    twice unless the rows are cached first), and the result reads Parquet
-    files, so later steps prune columns and push filters into the read. A lost
-    executor re-reads the written files instead of replaying the plan.
+    Meant for wide results that later steps read a few columns of, such as
+    parsed pages: reads of the table prune columns and push filters down,
+    which a checkpoint cannot. A lost executor re-reads the written files
+    instead of replaying the plan.
     """
-    return write_stage(df, label)[0]
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def write_stage(df: DataFrame, label: str = "stage") -> tuple[DataFrame, int]:
-    """Like ``cut_lineage``, also returning the number of rows written.
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` checkpointed to the shared scratch folder, with its row count.
 
-    The rows are counted while they are written, so knowing the count costs
-    no extra job.
+    For small tables of an iteration that are read whole: the rows are
+    counted while the checkpoint is written, so the count costs no extra job,
+    and the lineage of each round stays one step long.
     """
-    spark = df.sparkSession
-    path = run_folder(spark, label)
-    seen = Observation(f"{label}-rows")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
+    scratch_dir(df.sparkSession)
+    seen = Observation()
+    out = df.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    return out, int(seen.get["rows"])

@@ -1,8 +1,10 @@
 """Make this package importable by Python workers.
 
 The page parser and the feed-file reader run as Arrow batch functions in Python
-workers, which import this package by name. ``addPyFile`` ships a zip of it once
-per SparkContext, the same thing ``spark-submit --py-files`` does.
+workers, which import this package by name. On a cluster the deployment ships
+it, with ``spark-submit --py-files`` or an environment that has it installed.
+A local-mode session, where this machine is the whole cluster, gets a zip of
+the package through ``addPyFile`` once per SparkContext instead.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ def _package_zip() -> str:
 
 def ensure_workers_can_import(spark: SparkSession) -> None:
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     key = sc.applicationId
     with _lock:
         if key in _shipped:
