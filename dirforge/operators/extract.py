@@ -179,11 +179,16 @@ def social_col() -> Column:
 
 
 def keyword_tags_col(text: Column, terms: list[str]) -> Column:
-    """Terms whose lower-cased form occurs in ``text``, in list order; null if none."""
+    """Terms whose lower-cased form occurs in ``text``, in list order; null if none.
+
+    One ``contains`` test per term over the same text, kept as plain
+    expressions (no lambda), so the text is built once per row and the tests
+    run in generated code.
+    """
     if not terms:
         return F.lit(None).cast("array<string>")
-    hits = F.filter(F.array(*[F.lit(t) for t in terms]),
-                    lambda t: text.contains(F.lower(t)))
+    hits = F.array_compact(F.array(*[F.when(text.contains(F.lower(F.lit(t))), F.lit(t))
+                                     for t in terms]))
     return F.when(F.size(hits) > 0, hits)
 
 
@@ -227,7 +232,8 @@ def social_links(features: DataFrame) -> DataFrame:
 
 
 def keyword_tags(features: DataFrame, terms: list[str]) -> DataFrame:
-    return features.select("page_id", keyword_tags_col(body_text_col(), terms).alias("tags"))
+    text = features.select("page_id", body_text_col().alias("_text"))
+    return text.select("page_id", keyword_tags_col(F.col("_text"), terms).alias("tags"))
 
 
 def about_link(features: DataFrame, terms: list[str]) -> DataFrame:
