@@ -19,5 +19,5 @@ def url_key(url: Column | str) -> Column:
     base = F.substring_index(u, "#", 1)
     path = F.substring_index(base, "?", 1)
     query = F.regexp_extract(base, r"(?s)^[^?]*\?(.*)$", 1)
-    sorted_query = F.array_join(F.array_sort(F.split(query, "&", -1)), "&")
+    sorted_query = F.array_join(F.sort_array(F.split(query, "&", -1)), "&")
     return F.when(base.contains("?"), F.concat(path, F.lit("?"), sorted_query)).otherwise(base)
