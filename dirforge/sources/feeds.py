@@ -119,3 +119,38 @@ def read_feed_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_feed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Raw feed rows from JSON Lines files or folders, one path per source.
+
+    This is the layout the master list is written in, so a written master
+    list can be consolidated again as a feed. ``source`` is a path's name
+    without extension and ``source_rank`` its position in ``paths``; a
+    missing path is skipped with a warning. Every alias field is read as
+    text, a JSON number keeping its literal text; an absent field is null and
+    other keys are ignored. A line that is not a JSON object gives no row.
+    JSON Lines carries no array position, so rows are ordered by a column the
+    records carry, or by ``file_name``.
+    """
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
+    frames = []
+    for rank, path in enumerate(paths):
+        try:
+            df = spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+            df.inputFiles()  # resolves the path now, so a missing one is caught here
+        except AnalysisException as exc:
+            log.warning("skipped feed file %s: %s", path, exc.getCondition() or exc)
+            continue
+        source = os.path.splitext(os.path.basename(path.rstrip("/")))[0]
+        frames.append(df.select(
+            F.input_file_name().alias("file_name"), F.lit(source).alias("source"),
+            F.lit(rank).alias("source_rank"), *FEED_FIELDS))
+    if not frames:
+        return spark.createDataFrame([], T.StructType(
+            [T.StructField("file_name", T.StringType()), T.StructField("source", T.StringType()),
+             T.StructField("source_rank", T.IntegerType())] + schema.fields))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -60,3 +60,35 @@ def test_master_list_from_files_writes_nothing_for_no_records(spark, tmp_path):
     out = str(tmp_path / "master")
     assert not write_json_replace_unless_empty(rows, out, rows)
     assert not os.path.exists(out)
+
+
+def test_written_master_list_reads_back_as_a_feed(spark, data_root, tmp_path, caplog):
+    from collections import Counter
+    from dirforge.operators.consolidate import master_list
+    from dirforge.sources.sinks import write_json_replace
+    raw = Q._t(spark, os.path.join(data_root, "odd"), "feed_records")
+    master = master_list(raw, ["source_rank", "row_pos"])
+    out = str(tmp_path / "master")
+    write_json_replace(master, out)
+    with caplog.at_level(logging.WARNING, logger="dirforge.feeds"):
+        rows = feeds.read_feed_lines(spark, [out, str(tmp_path / "missing")])
+    assert any("missing" in r.getMessage() for r in caplog.records)
+    again = master_list(rows, ["source_rank", "file_name"])
+    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in master.collect())
+
+
+def test_feed_lines_keep_number_text(spark, tmp_path):
+    # Made-up feed lines for the test: numbers, a bool, an unknown key, a broken line.
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    (folder / "part-0.json").write_text(
+        '{"name": "A", "phone_number": 6085550100, "phone": 1.50}\n'
+        '{"title": "B", "website": "x.org", "extra": [1, 2]}\n'
+        'not json\n'
+        '{"name": "C", "country": true}\n')
+    rows = feeds.read_feed_lines(spark, [str(folder)])
+    got = {(r.name, r.title, r.phone, r.phone_number, r.website, r.country, r.source)
+           for r in rows.collect()}
+    assert got == {("A", None, "1.50", "6085550100", None, None, "lines"),
+                   ("C", None, None, None, None, "true", "lines"),
+                   (None, "B", None, None, "x.org", None, "lines")}
