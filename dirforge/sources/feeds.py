@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -125,9 +126,10 @@ def read_feed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Raw feed rows from JSON Lines files or folders, one path per source.
 
     This is the layout the master list is written in, so a written master
-    list can be consolidated again as a feed. ``source`` is a path's name
-    without extension and ``source_rank`` its position in ``paths``; a
-    missing path is skipped with a warning. Every alias field is read as
+    list can be consolidated again as a feed, and so can the folders of
+    ``write_source_feeds``. ``source`` is a path's name without extension (the
+    value of a ``source=<name>`` folder) and ``source_rank`` its position in
+    ``paths``; a missing path is skipped with a warning. Every alias field is read as
     text, a JSON number keeping its literal text; an absent field is null and
     other keys are ignored. A line that is not a JSON object gives no row.
     JSON Lines carries no array position, so rows are ordered by a column the
@@ -142,7 +144,8 @@ def read_feed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         except AnalysisException as exc:
             log.warning("skipped feed file %s: %s", path, exc.getCondition() or exc)
             continue
-        source = os.path.splitext(os.path.basename(path.rstrip("/")))[0]
+        name = os.path.basename(path.rstrip("/"))
+        source = unquote(name.split("=", 1)[1]) if "=" in name else os.path.splitext(name)[0]
         frames.append(df.select(
             F.input_file_name().alias("file_name"), F.lit(source).alias("source"),
             F.lit(rank).alias("source_rank"), *FEED_FIELDS))

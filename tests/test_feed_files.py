@@ -92,3 +92,18 @@ def test_feed_lines_keep_number_text(spark, tmp_path):
     assert got == {("A", None, "1.50", "6085550100", None, None, "lines"),
                    ("C", None, None, None, None, "true", "lines"),
                    (None, "B", None, None, "x.org", None, "lines")}
+
+
+def test_source_feeds_round_trip(spark, data_root, tmp_path):
+    from collections import Counter
+    from dirforge.sources.sinks import write_source_feeds
+    raw = Q._t(spark, os.path.join(data_root, "odd"), "feed_records")
+    out = str(tmp_path / "feeds")
+    write_source_feeds(raw.select("source", *FEED_FIELDS), out)
+    sources = sorted(r.source for r in raw.select("source").distinct().collect())
+    back = feeds.read_feed_lines(spark, [f"{out}/source={s}" for s in sources])
+    want = Counter((r.source, *[r[f] for f in FEED_FIELDS]) for r in raw.collect())
+    got = Counter((r.source, *[r[f] for f in FEED_FIELDS]) for r in back.collect())
+    assert got == want
+    ranks = {r.source: r.source_rank for r in back.select("source", "source_rank").distinct().collect()}
+    assert ranks == {s: i for i, s in enumerate(sources)}
