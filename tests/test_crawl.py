@@ -221,3 +221,16 @@ def test_crawl_run_counts_match_a_plain_count(spark, data_root, folder):
     got = {r.seed: tuple(r)[1:] for r in Q.crawl_run_counts(spark, base).collect()}
     assert got == want
     assert sum(v[3] for v in want.values()) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_and_about_joins_keep_each_profile_once(spark, data_root, folder):
+    import os
+    from collections import Counter
+    base = os.path.join(data_root, folder)
+    latest = {r.page_id for r in Q.latest_fetches(spark, base).collect()}
+    profiles = {r.page_id for r in Q.profile_pages_extract(spark, base).collect()} & latest
+    for job in (Q.join_sites, Q.resolve_contacts, Q.join_about):
+        ids = Counter(r.page_id for r in job(spark, base).collect())
+        assert set(ids) == profiles and set(ids.values()) <= {1}, job.__name__
+    assert profiles

@@ -39,3 +39,11 @@ def test_snapshot_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(status)" in _plan(df) or "status" in \
         _plan(df)[_plan(df).index("PushedFilters"):].split("\n")[0]
     assert "html" not in _plan(df)[_plan(df).index("ReadSchema"):].split("\n")[0]
+
+
+def test_flagship_reads_page_bodies_only_to_parse_them(spark, data_root):
+    import re
+    df = Q.crawl_to_master(spark, os.path.join(data_root, "sf0.01"))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*)", _plan(df))
+    assert schemas
+    assert not [s for s in schemas if "html:" in s]
