@@ -107,6 +107,20 @@ def feed_first_rows(raw: DataFrame, order_cols: list[str]) -> DataFrame:
     return dedupe_keep_first(named, [name, site], order_cols)
 
 
+def master_list_sources(raw: DataFrame, source_col: str = "source") -> DataFrame:
+    """Per master key (stripped name, normalized website) and source: how many
+    feed rows collapsed into the key's kept row.
+
+    Rows without a name are not counted, as they never reach the master list.
+    A count is a partial aggregate, so a key holding most rows is reduced
+    map-side.
+    """
+    std = standardize_feed(raw)
+    return (std.groupBy(F.col("std_name").alias("name"), "normalized_website",
+                        F.col(source_col).cast("string").alias("source"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def run_counts(raw: DataFrame, master: DataFrame, source_col: str = "source") -> DataFrame:
     """Rows loaded per source and in total, and rows left after deduplication."""
     loaded = (raw.rollup(source_col).agg(F.count(F.lit(1)).alias("n"))

@@ -132,6 +132,25 @@ def latest_profiles(profiles: DataFrame, latest: DataFrame) -> DataFrame:
     return profiles.join(latest.select("page_id"), "page_id", "left_semi")
 
 
+def site_fanout(profiles: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per site request key: its site page, if fetched, and how many profile
+    pages point at it.
+
+    ``profiles`` holds (page_id, redirect_url) of profile pages. Sites shared by
+    many profiles are the hot keys of the site join; a filter that drops
+    repeated requests would lose every profile after the first of them. The
+    count is a partial aggregate, so a site holding most profiles is reduced
+    map-side.
+    """
+    counts = (profiles.where(F.col("redirect_url").isNotNull())
+              .groupBy("redirect_url").agg(F.count(F.lit(1)).alias("profiles")))
+    sites = latest.select(F.col("url_key").alias("redirect_url"),
+                          F.col("page_id").alias("site_page_id"),
+                          F.col("url").alias("website_link"))
+    return (counts.join(sites, "redirect_url", "left")
+            .select("redirect_url", "site_page_id", "website_link", "profiles"))
+
+
 def site_facts(site_extract: DataFrame, latest: DataFrame, about_texts: DataFrame) -> DataFrame:
     """One row per site request key: the site page's fields and its about page.
 

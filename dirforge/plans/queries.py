@@ -168,6 +168,11 @@ def consolidation_run_counts(spark: SparkSession, base: str) -> DataFrame:
     return CO.run_counts(raw, CO.master_list(raw, flows.FEED_ORDER))
 
 
+def master_list_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Feed rows per master key and source: what deduplication merged."""
+    return CO.master_list_sources(_t(spark, base, "feed_records"))
+
+
 def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the readable stored feed files; skipped files are warned about."""
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
@@ -382,6 +387,13 @@ def _profiles_with_sites(spark: SparkSession, base: str) -> DataFrame:
     return CR.attach_sites(profiles, facts)
 
 
+def site_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles per provider site: the shared sites of the site join."""
+    snapshot, features, latest = _crawl_inputs(spark, base)
+    profiles = CR.latest_profiles(X.website_key(features, MARKERS, CONFIG), latest)
+    return CR.site_fanout(profiles, latest)
+
+
 def join_sites(spark: SparkSession, base: str) -> DataFrame:
     """Each profile with its provider site page, kept when the site is missing."""
     return _profiles_with_sites(spark, base).select(

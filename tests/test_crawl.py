@@ -234,3 +234,25 @@ def test_site_and_about_joins_keep_each_profile_once(spark, data_root, folder):
         ids = Counter(r.page_id for r in job(spark, base).collect())
         assert set(ids) == profiles and set(ids.values()) <= {1}, job.__name__
     assert profiles
+
+
+def test_site_fanout(spark, crawl_dir):
+    got = {r.redirect_url: tuple(r)[1:] for r in Q.site_fanout(spark, crawl_dir).collect()}
+    assert got == {REDIRECT.format(101): (8, "https://www.one.example/", 2),
+                   REDIRECT.format(102): (9, "https://two.example/", 1),
+                   REDIRECT.format(104): (10, "https://four.example/", 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_site_fanout_matches_a_plain_count(spark, data_root, folder):
+    import os
+    from collections import Counter
+    base = os.path.join(data_root, folder)
+    latest = {r.url_key: (r.page_id, r.url) for r in Q.latest_fetches(spark, base).collect()}
+    latest_ids = {v[0] for v in latest.values()}
+    counts = Counter(r.redirect_url for r in Q.website_key(spark, base).collect()
+                     if r.page_id in latest_ids and r.redirect_url is not None)
+    want = {k: (*latest.get(k, (None, None)), n) for k, n in counts.items()}
+    got = {r.redirect_url: tuple(r)[1:] for r in Q.site_fanout(spark, base).collect()}
+    assert got == want
+    assert max(counts.values()) > 1

@@ -96,3 +96,20 @@ def test_master_list_from_files_orders_by_file_then_position(spark, data_root, f
     want = _keep_first(rows, lambda r: r["_order"])
     got = Counter(tuple(r) for r in Q.master_list_from_files(spark, base).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_master_list_sources_counts_merged_rows(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    want = Counter()
+    for r in Q._t(spark, base, "feed_records").collect():
+        row = r.asDict()
+        name = _first(row, NAME)
+        if name is not None:
+            want[(name.strip(), _site_key(_first(row, WEBSITE)), row["source"])] += 1
+    got = {(r.name, r.normalized_website, r.source): r.rows
+           for r in Q.master_list_sources(spark, base).collect()}
+    assert got == dict(want)
+    keys = {(n, k) for n, k, _ in got}
+    master = {(r.name, _site_key(r.website)) for r in Q.master_list(spark, base).collect()}
+    assert keys == master
