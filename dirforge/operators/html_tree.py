@@ -39,6 +39,10 @@ SPECIAL = frozenset(
     "nav noembed noframes noscript object ol p param plaintext pre script search "
     "section select source style summary table tbody td template textarea tfoot th "
     "thead title tr track ul wbr xmp".split())
+# Boundary tags of a scope test: the scope's tags that are not searched for.
+_SCOPE_BOUNDS: dict = {}
+# Special elements that a new list item looks past for an open item.
+LIST_ITEM_PASS = frozenset(("address", "div", "p"))
 # Start tags before which unclosed links are not re-opened.
 NO_REOPEN = CLOSES_P | HEAD_ONLY | frozenset(
     "html head body frameset table caption colgroup col tbody thead tfoot tr td th".split())
@@ -59,7 +63,7 @@ class _Text:
 
 class _Node:
     __slots__ = ("tag", "attrs", "classes", "last_child", "anchor", "h3_text",
-                 "list_idx", "addr_line", "first_text", "order", "flags")
+                 "list_idx", "addr_line", "first_text", "order", "flags", "open")
 
     def __init__(self, tag, attrs, order):
         self.tag = tag
@@ -74,15 +78,32 @@ class _Node:
         self.first_text = None
         self.order = order
         self.flags = ()
+        self.open = False
 
 
 class PageParser(HTMLParser):
-    """Collects anchors, text-node lists and JSON-LD of one page."""
+    """Collects anchors, text-node lists and JSON-LD of one page.
+
+    Every check against the open elements takes constant time, however deep
+    the page nests: open elements are also indexed by tag and by the roles
+    that collect text, each list in document order, so a scope test compares
+    the order of the topmost match with that of the topmost boundary instead
+    of walking the stack. An element closed out of order stays in the stack,
+    marked closed, until it reaches the top.
+    """
 
     def __init__(self, markers: dict):
         super().__init__(convert_charrefs=True)
         self.m = markers
         self.stack: list[_Node] = []
+        # Open elements by tag and by role, each in document (push) order.
+        self.open_tag: dict[str, list[_Node]] = {}
+        self.open_special: list[_Node] = []
+        self.open_barrier: list[_Node] = []
+        self.open_anchors: list[_Node] = []
+        self.open_h3: list[_Node] = []
+        self.open_lists: list[_Node] = []
+        self.pending_addr: list[_Node] = []
         # Parent of top-level elements, so their siblings are tracked too.
         self.root = _Node("#root", {}, 0)
         self.mode = "pre"           # pre (before/after head), head, body
@@ -107,11 +128,32 @@ class PageParser(HTMLParser):
         self.is_profile = False
 
     # ----- stack ---------------------------------------------------------
+    def _roles(self, node: _Node) -> list[list[_Node]]:
+        roles = [self.open_tag.setdefault(node.tag, [])]
+        if node.tag in SPECIAL:
+            roles.append(self.open_special)
+            if node.tag not in LIST_ITEM_PASS:
+                roles.append(self.open_barrier)
+        if node.anchor is not None:
+            roles.append(self.open_anchors)
+        if node.h3_text is not None:
+            roles.append(self.open_h3)
+        if node.list_idx is not None:
+            roles.append(self.open_lists)
+        return roles
+
+    def _top(self) -> _Node | None:
+        """The topmost open element, dropping elements closed out of order."""
+        stack = self.stack
+        while stack and not stack[-1].open:
+            stack.pop()
+        return stack[-1] if stack else None
+
     def _push(self, tag, attrs):
         self.open_text = None
         self.order += 1
         node = _Node(tag, attrs, self.order)
-        parent = self.stack[-1] if self.stack else self.root
+        parent = self._top() or self.root
         prev = parent.last_child
         parent.last_child = node
         flags = []
@@ -151,11 +193,24 @@ class PageParser(HTMLParser):
             }
             self.anchors.append(node.anchor)
         if tag not in VOID:
+            node.open = True
             self.stack.append(node)
+            for role in self._roles(node):
+                role.append(node)
+            if node.addr_line:
+                self.pending_addr.append(node)
         return node
 
     def _close(self, node: _Node):
         self.open_text = None
+        node.open = False
+        for role in self._roles(node):
+            if role[-1] is node:
+                role.pop()
+            else:
+                role.remove(node)
+        if node.addr_line and node.first_text is None:
+            self.pending_addr.remove(node)
         for f in node.flags:
             self.counts[f] -= 1
         last = node.last_child
@@ -163,26 +218,48 @@ class PageParser(HTMLParser):
             self.last_lines.append((last.order, last.first_text))
 
     def _pop(self):
-        node = self.stack.pop()
+        node = self._top()
+        self.stack.pop()
         self._close(node)
         return node
 
     def _pop_until(self, tags):
-        while self.stack:
+        while self._top() is not None:
             if self._pop().tag in tags:
                 return
 
+    def _pop_to(self, node: _Node):
+        while self._pop() is not node:
+            pass
+
     def _remove(self, node):
-        self.stack.remove(node)
         self._close(node)
 
+    def _top_order(self, tags) -> int:
+        """Order of the topmost open element with one of ``tags`` (0 if none)."""
+        best = 0
+        for t in tags:
+            nodes = self.open_tag.get(t)
+            if nodes and nodes[-1].order > best:
+                best = nodes[-1].order
+        return best
+
+    @staticmethod
+    def _top_order_except(nodes: list[_Node], tags) -> int:
+        """Order of the topmost of ``nodes`` whose tag is not in ``tags``."""
+        for node in reversed(nodes):
+            if node.tag not in tags:
+                return node.order
+        return 0
+
     def _in_scope(self, tags, scope=SCOPE):
-        for node in reversed(self.stack):
-            if node.tag in tags:
-                return True
-            if node.tag in scope:
-                return False
-        return False
+        found = self._top_order(tags)
+        if not found:
+            return False
+        bounds = _SCOPE_BOUNDS.get((tags, scope))
+        if bounds is None:
+            bounds = _SCOPE_BOUNDS[(tags, scope)] = tuple(t for t in scope if t not in tags)
+        return found > self._top_order(bounds)
 
     def _close_p(self):
         if self._in_scope(("p",), BUTTON_SCOPE):
@@ -191,22 +268,19 @@ class PageParser(HTMLParser):
     def _close_link(self, link: _Node):
         """End an open link: pop to it, or unlink it when blocks lie above it."""
         self.reopen = [n for n in self.reopen if n is not link]
-        if link not in self.stack:
+        if not link.open:
             return
-        idx = self.stack.index(link)
-        if any(n.tag in SPECIAL for n in self.stack[idx + 1:]):
+        if self.open_special and self.open_special[-1].order > link.order:
             self._remove(link)
         else:
-            while self.stack and self.stack[-1] is not link:
-                self._pop()
-            self._pop()
+            self._pop_to(link)
 
     def _reopen_links(self):
         """Re-open links that an unrelated end tag closed (cloned, as browsers do)."""
         if not self.reopen:
             return
         for i, node in enumerate(self.reopen):
-            if node not in self.stack:
+            if not node.open:
                 clone = self._push("a", node.attrs)
                 self.reopen[i] = clone
 
@@ -220,7 +294,7 @@ class PageParser(HTMLParser):
             return
         t = _Text(data)
         self.open_text = t
-        top = self.stack[-1] if self.stack else None
+        top = self._top()
         in_body = self.mode == "body" and self.counts["head_raw"] == 0
         if in_body:
             self.body_nodes.append(t)
@@ -235,20 +309,22 @@ class PageParser(HTMLParser):
             self.statement_nodes.append(t)
         if self.counts["addr"]:
             self.address_nodes.append(t)
-        seen_lists = []
-        for node in self.stack:
-            if node.list_idx is not None:
-                seen_lists.append(node.list_idx)
-            elif node.tag == "li" and seen_lists:
-                for idx in seen_lists:
-                    self.lists[idx]["nodes"].append(t)
-                seen_lists = []
-            if node.addr_line and node.first_text is None:
+        # A heading's list collects the text of list items open above it.
+        items = self.open_tag.get("li")
+        if items and self.open_lists:
+            top_item = items[-1].order
+            for ul in self.open_lists:
+                if ul.order > top_item:
+                    break
+                self.lists[ul.list_idx]["nodes"].append(t)
+        if self.pending_addr:
+            for node in self.pending_addr:
                 node.first_text = t
-            if node.anchor is not None:
-                node.anchor["text"].append(t)
-            if node.h3_text is not None:
-                node.h3_text.append(t)
+            self.pending_addr = []
+        for node in self.open_anchors:
+            node.anchor["text"].append(t)
+        for node in self.open_h3:
+            node.h3_text.append(t)
 
     # ----- parser callbacks ------------------------------------------------
     def handle_decl(self, decl):
@@ -282,14 +358,14 @@ class PageParser(HTMLParser):
         if tag in CLOSES_P and not (tag == "table" and self.quirks):
             if tag in ("li", "dd", "dt"):
                 names = ("li",) if tag == "li" else ("dd", "dt")
-                for node in reversed(self.stack):
-                    if node.tag in names:
-                        self._pop_until((node.tag,))
-                        break
-                    if node.tag in SPECIAL and node.tag not in ("address", "div", "p"):
-                        break
+                found = self._top_order(names)
+                if found and found > self._top_order_except(self.open_barrier, names):
+                    item = max((self.open_tag[n][-1] for n in names if self.open_tag.get(n)),
+                               key=lambda n: n.order)
+                    self._pop_to(item)
             self._close_p()
-            if tag in HEADINGS and self.stack and self.stack[-1].tag in HEADINGS:
+            top = self._top()
+            if tag in HEADINGS and top is not None and top.tag in HEADINGS:
                 self._pop()
         if tag == "a":
             for node in reversed(self.reopen):
@@ -310,7 +386,8 @@ class PageParser(HTMLParser):
             if tag == "head" and self.mode == "head":
                 self.mode = "pre"
                 return
-            if self.stack and self.stack[-1].tag == tag and tag in HEAD_ONLY:
+            top = self._top()
+            if top is not None and top.tag == tag and tag in HEAD_ONLY:
                 self._pop()
                 return
             if tag in ("body", "html", "br"):
@@ -342,14 +419,9 @@ class PageParser(HTMLParser):
             for node in reversed(self.reopen):
                 self._close_link(node)
                 return
-        for node in reversed(self.stack):
-            if node.tag == tag:
-                while self.stack:
-                    if self._pop() is node:
-                        break
-                return
-            if node.tag in SPECIAL:
-                return
+        nodes = self.open_tag.get(tag)
+        if nodes and nodes[-1].order > self._top_order_except(self.open_special, (tag,)):
+            self._pop_to(nodes[-1])
 
     def handle_data(self, data):
         if not data:
@@ -366,7 +438,7 @@ class PageParser(HTMLParser):
 
     def finish(self):
         self.close()
-        while self.stack:
+        while self._top() is not None:
             self._pop()
 
 
