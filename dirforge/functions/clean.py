@@ -26,6 +26,16 @@ ADDRESS_NO_COMMAS = (
     r"(?dU)^(.*?)" + WS + r"+([A-Za-z" + WS_IN_CLASS + r"]+)" + WS
     + r"+([A-Z]{2})" + WS + r"+(\d{5}(?:-\d{4})?)$"
 )
+# What both address patterns end with: a state code and a ZIP at the very end.
+# Testing it first spares long text that cannot match the backtracking of the
+# full patterns.
+STATE_ZIP_END = r"(?dU)[A-Z]{2}" + WS + r"+\d{5}(?:-\d{4})?$"
+# The end of an address without commas, found from the end without
+# backtracking: everything up to the whitespace before a state code (group 1),
+# the code (group 2) and the ZIP (group 3).
+NO_COMMA_END = r"(?sU)^(.*" + WS + r")([A-Z]{2})" + WS + r"+(\d{5}(?:-\d{4})?)$"
+# A run of the letters and whitespace a city may hold.
+CITY_CHARS = "[A-Za-z" + WS_IN_CLASS + "]"
 # Trailing state and ZIP, with everything before it captured as group 1.
 # The lazy prefix makes the match start at the leftmost position where the
 # state and ZIP pattern matches, as a left-to-right search does.
@@ -111,7 +121,7 @@ def _fallback_parts(s: Column) -> Column:
     p = strip(F.regexp_extract(s, STATE_ZIP_TAIL, 1))
     state = F.regexp_extract(s, STATE_ZIP_TAIL, 2)
     zipcode = F.regexp_extract(s, STATE_ZIP_TAIL, 3)
-    words = F.split(p, WS + "+")
+    words = F.split(p, "(?U)" + WS + "+")
     n = F.size(words)
     street = (F.when(p.contains(","), strip(F.regexp_extract(p, r"(?s)^(.*),", 1)))
               .when(n > 2, F.array_join(F.slice(words, F.lit(1), n - 2), " "))
@@ -133,6 +143,30 @@ def _pattern_parts(s: Column, pattern: str) -> Column:
     ))
 
 
+def _no_comma_parts(s: Column) -> Column:
+    """The split of ADDRESS_NO_COMMAS, computed in linear time.
+
+    The pattern's lazy street and greedy city backtrack heavily on long text
+    that ends in a state and ZIP yet does not match. The same split follows
+    from the end instead: the state and ZIP are fixed by the text's end; the
+    street and city part before them must end in whitespace, and the city part
+    is the shortest suffix of it that holds only letters and whitespace,
+    starts with whitespace and has at least three characters. The street is
+    what comes before and, as the pattern's '.' does, holds no newline.
+    """
+    head = F.regexp_extract(s, NO_COMMA_END, 1)
+    tail = F.reverse(F.regexp_extract(F.reverse(head), "(?U)^" + CITY_CHARS + "*", 0))
+    letters = F.length(F.regexp_extract(tail, "^[A-Za-z]*", 0))
+    street = F.left(head, F.length(head) - F.length(tail) + letters)
+    middle = F.right(tail, F.length(tail) - letters)
+    ok = s.rlike(NO_COMMA_END) & (F.length(tail) - letters >= 3) & ~street.contains("\n")
+    return F.when(ok, F.struct(
+        strip(street).alias("address"), strip(middle).alias("city"),
+        F.regexp_extract(s, NO_COMMA_END, 2).alias("state"),
+        F.regexp_extract(s, NO_COMMA_END, 3).alias("zipcode"),
+    ))
+
+
 def _kept(address: Column, city: Column, state: Column, zipcode: Column) -> Column:
     return F.struct(address.alias("address"), city.alias("city"),
                     state.alias("state"), zipcode.alias("zipcode"))
@@ -148,8 +182,10 @@ def address_parts(address, city, state, zipcode, fallback_only: bool = False) ->
     a, c, st, z = (col_of(x) for x in (address, city, state, zipcode))
     s = strip(a)
     guard = a.isNotNull() & (a != "") & (c.isNull() | (c == ""))
-    candidates = [] if fallback_only else [_pattern_parts(s, ADDRESS_WITH_COMMAS),
-                                           _pattern_parts(s, ADDRESS_NO_COMMAS)]
+    ends_in_zip = s.rlike(STATE_ZIP_END)
+    candidates = [] if fallback_only else [
+        F.when(ends_in_zip, _pattern_parts(s, ADDRESS_WITH_COMMAS)),
+        F.when(ends_in_zip, _no_comma_parts(s))]
     parsed = F.coalesce(*candidates, _fallback_parts(s))
     kept = _kept(a, c, st, z)
     return F.when(guard, F.coalesce(parsed, kept)).otherwise(kept)

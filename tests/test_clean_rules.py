@@ -116,3 +116,39 @@ def test_url_dedupe_key(spark):
 def test_collapse_text_example(spark):
     df = spark.createDataFrame([([" a,", " , b ", ","],), ([],)], "n array<string>")
     assert [r[0] for r in df.select(C.collapse_text("n")).collect()] == ["a, b", ""]
+
+
+def test_split_address_on_generated_strings(spark):
+    import random
+    rnd = random.Random(5)
+    # Made-up address-like strings built to stress the address patterns.
+    chars = ["a", "b", "Z", "Q", "M", "St", " ", "  ", "\t", "\n", "\xa0", "\x1c", "1", "9",
+             ",", "-", "é", "."]
+    ends = ["", " AB 12345", " AB 12345-6789", "\tCA\n90210", "1 AB 12345", ", NY 10001",
+            " ab 12345", "AB 12345", " AB  12345 ", "\nAB 12345", " A B 12345", " AB 1234"]
+    rows = []
+    for _ in range(6000):
+        body = "".join(rnd.choice(chars) for _ in range(rnd.randint(0, 14)))
+        rows.append((body + rnd.choice(ends), None, "ZZ", "00000"))
+    df = spark.createDataFrame(rows, "a string, c string, s string, z string")
+    got = [tuple(r[0]) for r in df.select(C.address_parts("a", "c", "s", "z")).collect()]
+    want = [rules.split_address(*r) for r in rows]
+    bad = [(r[0], g, w) for r, g, w in zip(rows, got, want) if g != w]
+    assert not bad, bad[:5]
+
+
+def test_split_address_is_linear_on_long_text(spark):
+    import time
+    # Made-up long addresses ending in a state and ZIP. The first fails both
+    # address patterns (a digit precedes the state), so the trailing split
+    # applies; the second matches the no-comma pattern with the shortest street.
+    # Python's re backtracks for minutes on these, so the splits are stated.
+    long_values = ["Main St " * 12000 + "1 AB 12345", "a " * 50000 + "x AB 12345"]
+    want = [("Main St " * 11999 + "Main", "St 1", "AB", "12345"),
+            ("a", ("a " * 49999 + "x"), "AB", "12345")]
+    df = spark.createDataFrame([(v,) for v in long_values], "a string")
+    start = time.perf_counter()
+    got = [tuple(r[0]) for r in df.select(
+        C.address_parts("a", F.lit(None), F.lit(None), F.lit(None))).collect()]
+    assert time.perf_counter() - start < 30
+    assert got == want
