@@ -1,8 +1,9 @@
 """Cleaning rules for provider and feed fields, as native Column expressions.
 
-Patterns are Java regexes compiled with (?U), so \\d, \\s and \\b are Unicode
+Patterns are Java regexes compiled with (?U), so \\d and \\s are Unicode
 aware like Python's; the whitespace class adds U+001C..U+001F, which Python
-also treats as whitespace.
+also treats as whitespace. Word boundaries are spelled out (WORD_BOUNDARY), as
+Java's \\b also counts combining marks as word characters.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dirforge.functions.text import WS, WS_IN_CLASS, col_of, strip
+from dirforge.functions.text import WORD_BOUNDARY, WS, WS_IN_CLASS, col_of, strip
 
 # Email: lower-case local part, '@', domain, dot, top-level label of 2+ letters.
-EMAIL_PATTERN = r"(?U)\b[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\b"
+EMAIL_PATTERN = (r"(?U)" + WORD_BOUNDARY + r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
+                 + WORD_BOUNDARY)
 
 # Address with commas: "street, city, ST 12345" (street may hold commas).
 ADDRESS_WITH_COMMAS = (
@@ -40,7 +42,7 @@ CITY_CHARS = "[A-Za-z" + WS_IN_CLASS + "]"
 # The lazy prefix makes the match start at the leftmost position where the
 # state and ZIP pattern matches, as a left-to-right search does.
 STATE_ZIP_TAIL = (
-    r"(?sU)^(.*?)\b([A-Z]{2})" + WS + r"+(\d{5}(?:-\d{4})?)" + WS + r"*$"
+    r"(?sU)^(.*?)" + WORD_BOUNDARY + r"([A-Z]{2})" + WS + r"+(\d{5}(?:-\d{4})?)" + WS + r"*$"
 )
 # Website prefix removed before deduplication.
 URL_PREFIX = r"^(https?://)?(www\.)?"

@@ -22,6 +22,15 @@ WS = r"[\s\x1c-\x1f]"
 WS_IN_CLASS = r"\s\x1c-\x1f"
 
 
+# A word character as Python's regexes count it: a letter, a number or '_'.
+# Java's Unicode mode also counts combining marks, so its \b differs next to
+# them; patterns use these explicit boundaries instead.
+WORD_CHAR = r"[\p{L}\p{N}_]"
+# A word boundary: a word character on exactly one side.
+WORD_BOUNDARY = (r"(?:(?<=" + WORD_CHAR + r")(?!" + WORD_CHAR + r")|(?<!" + WORD_CHAR
+                 + r")(?=" + WORD_CHAR + r"))")
+
+
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

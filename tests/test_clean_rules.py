@@ -152,3 +152,20 @@ def test_split_address_is_linear_on_long_text(spark):
         C.address_parts("a", F.lit(None), F.lit(None), F.lit(None))).collect()]
     assert time.perf_counter() - start < 30
     assert got == want
+
+
+def _generated(seed, pieces, n=4000, max_len=12):
+    import random
+    rnd = random.Random(seed)
+    return [None, ""] + ["".join(rnd.choice(pieces) for _ in range(rnd.randint(1, max_len)))
+                         for _ in range(n)]
+
+
+def test_phone_and_email_rules_on_generated_strings(spark):
+    # Made-up phone and email fragments, mixing Unicode digits, letters and whitespace.
+    phones = _generated(3, ["1", "5", "0", "٣", "７", "-", ".", " ", "(", ")", "+", "x", "ext", "\xa0",
+                            "\t", "n/a", "0.0"])
+    _check(spark, phones, C.format_phone, rules.format_phone)
+    emails = _generated(4, ["a", "B", "é", "ß", "1", ".", "_", "%", "+", "-", "@", "@x.io", ".org",
+                            " ", "\t", "\xa0", " ", "(at)", "mail:", "İ", "ǅ"])
+    _check(spark, emails, C.clean_email, rules.clean_email)
