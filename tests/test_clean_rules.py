@@ -169,3 +169,45 @@ def test_phone_and_email_rules_on_generated_strings(spark):
     emails = _generated(4, ["a", "B", "é", "ß", "1", ".", "_", "%", "+", "-", "@", "@x.io", ".org",
                             " ", "\t", "\xa0", " ", "(at)", "mail:", "İ", "ǅ"])
     _check(spark, emails, C.clean_email, rules.clean_email)
+
+
+def _py_scheme(w):
+    if w is None or w == "":
+        return w
+    s = w.strip()
+    if s.startswith(("http://", "https://")):
+        return s
+    return "https://" + s if "." in s else w
+
+
+def _py_site_key(w):
+    import re
+    if w is None or w == "#":
+        return None
+    return re.sub(r"^(https?://)?(www\.)?", "", w.lower()).strip("/")
+
+
+def _py_tags(t):
+    if t is None:
+        return None
+    items = t.split(",") if isinstance(t, str) else [x for x in t if x is not None]
+    return ", ".join(sorted({x.strip() for x in items if x.strip() != ""}))
+
+
+def test_url_tag_and_digit_rules_on_generated_strings(spark):
+    import re
+    # Made-up website, tag and phone fragments with mixed case, Unicode and whitespace.
+    sites = _generated(6, ["http://", "https://", "HTTP://", "www.", "WWW.", "/", "#", ".", "a",
+                           "Σ", "İ", "ß", " ", "\t", "\xa0", "?q=1", "none", "x.org"])
+    _check(spark, sites, C.ensure_url_scheme, _py_scheme)
+    _check(spark, sites, C.url_dedupe_key, _py_site_key)
+    _check(spark, sites, C.phone_digits, lambda p: None if p is None else re.sub(r"\D", "", p))
+    tags = _generated(8, ["a", "B", "b", "é", "Z", ",", ", ", " ", "\xa0", "\t", "ab", "Ab"])
+    df = spark.createDataFrame([(t,) for t in tags], "t string")
+    got = [r[0] for r in df.select(C.canonical_tags("t", df.schema["t"].dataType)).collect()]
+    assert got == [_py_tags(t) for t in tags]
+    lists = [None if t is None else t.split(";") for t in
+             _generated(9, ["a", "B", ";", " ", ",", "\xa0", "é", ""], n=2000)]
+    df = spark.createDataFrame([(t,) for t in lists], "t array<string>")
+    got = [r[0] for r in df.select(C.canonical_tags("t", df.schema["t"].dataType)).collect()]
+    assert got == [_py_tags(t) for t in lists]
