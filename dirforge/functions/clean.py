@@ -162,10 +162,12 @@ def _no_comma_parts(s: Column) -> Column:
     street = F.left(head, F.length(head) - F.length(tail) + letters)
     middle = F.right(tail, F.length(tail) - letters)
     ok = s.rlike(NO_COMMA_END) & (F.length(tail) - letters >= 3) & ~street.contains("\n")
+    # After the head come the two state letters, whitespace and the ZIP.
+    rest = F.substring(s, F.length(head) + 1, F.length(s))
     return F.when(ok, F.struct(
         strip(street).alias("address"), strip(middle).alias("city"),
-        F.regexp_extract(s, NO_COMMA_END, 2).alias("state"),
-        F.regexp_extract(s, NO_COMMA_END, 3).alias("zipcode"),
+        F.left(rest, F.lit(2)).alias("state"),
+        strip(F.substring(rest, F.lit(3), F.length(rest))).alias("zipcode"),
     ))
 
 
