@@ -29,6 +29,16 @@ def shared_features(snapshot: DataFrame, markers: PageMarkers = PageMarkers()) -
     return cut_lineage(page_features(snapshot, markers), "page-features")
 
 
+def shared_latest(features: DataFrame) -> DataFrame:
+    """The latest fetch per request key, computed once and written to the
+    shared scratch folder.
+
+    Every hop of the crawl joins against it; written once, it is aggregated
+    once instead of once per hop.
+    """
+    return cut_lineage(latest_per_key(features), "latest-fetches")
+
+
 def extract_providers(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
                       about_terms: list[str], config: CrawlConfig = CrawlConfig(),
                       markers: PageMarkers = PageMarkers(),
@@ -46,7 +56,7 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list
                           features: DataFrame | None = None) -> DataFrame:
     """Provider records with the page_id of their profile page."""
     features = features if features is not None else shared_features(snapshot, markers)
-    latest = latest_per_key(features)
+    latest = shared_latest(features)
     reach = crawl.reachable_listings(seed_urls(seeds, config.listing_base), latest,
                                      extract.next_page_link(features, markers))
     linked = crawl.join_profiles(reach, extract.listing_links(features, markers), latest)
@@ -76,7 +86,7 @@ def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str]
     for reach and loss without reading its logs.
     """
     features = features if features is not None else shared_features(snapshot, markers)
-    latest = latest_per_key(features)
+    latest = shared_latest(features)
     starts = seed_urls(seeds, config.listing_base)
     reach = crawl.reachable_listings(starts, latest, extract.next_page_link(features, markers))
     links = extract.listing_links(features, markers)

@@ -360,7 +360,7 @@ def site_pages_extract(spark: SparkSession, base: str) -> DataFrame:
 def _crawl_inputs(spark: SparkSession, base: str):
     snapshot = _t(spark, base, "snapshot")
     features = flows.shared_features(snapshot, MARKERS)
-    return snapshot, features, pages.latest_per_key(features)
+    return snapshot, features, flows.shared_latest(features)
 
 
 def reachable_listings(spark: SparkSession, base: str) -> DataFrame:
