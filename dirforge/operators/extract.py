@@ -202,10 +202,13 @@ def about_link_col(terms: list[str]) -> Column:
     def matches(a):
         cond = F.lit(False)
         for k in terms:
-            cond = cond | ascii_lower(a["text"]).contains(_ascii_lower_text(k)) \
-                | a["href"].contains(k)
+            cond = cond | a["low"].contains(_ascii_lower_text(k)) | a["href"].contains(k)
         return cond
-    first = _first(F.filter(_with_href(F.col("anchors")), matches))
+    # Each anchor's text is case-folded once, not once per term.
+    folded = F.transform(_with_href(F.col("anchors")), lambda a: F.struct(
+        a["href"].alias("href"), a["abs_url"].alias("abs_url"),
+        ascii_lower(a["text"]).alias("low")))
+    first = _first(F.filter(folded, matches))
     return F.when(first["href"] != "", first["abs_url"])
 
 
@@ -248,7 +251,9 @@ def site_pages(features: DataFrame, config: CrawlConfig = CrawlConfig()) -> Data
     """Pages fetched through a website redirect URL."""
     pattern = ("^" + re.escape(config.redirect_prefix) + "[0-9]+"
                + re.escape(config.redirect_suffix) + "$")
-    return features.where(F.col("request_url").rlike(pattern))
+    # The prefix test is cheap and can be pushed into a Parquet scan.
+    url = F.col("request_url")
+    return features.where(url.startswith(config.redirect_prefix) & url.rlike(pattern))
 
 
 def site_pages_extract(features: DataFrame, tag_terms: list[str], about_terms: list[str],
