@@ -107,3 +107,20 @@ def test_source_feeds_round_trip(spark, data_root, tmp_path):
     assert got == want
     ranks = {r.source: r.source_rank for r in back.select("source", "source_rank").distinct().collect()}
     assert ranks == {s: i for i, s in enumerate(sources)}
+
+
+def test_feed_files_read_from_storage(spark, tmp_path, caplog):
+    # Made-up feed files for the test: one readable, one broken, one missing.
+    good, bad = tmp_path / "alpha.json", tmp_path / "beta.json"
+    good.write_text('[{"name": "A", "phone_number": 6085550100}, {"title": "B"}]',
+                    encoding="utf-8")
+    bad.write_text('[{"name": "C"}', encoding="utf-8")
+    with caplog.at_level(logging.WARNING, logger="dirforge.feeds"):
+        files = feeds.read_feed_paths(spark, [str(good), str(bad), str(tmp_path / "gamma.json")])
+        ranks = {r.source: r.source_rank for r in files.collect()}
+        rows = sorted((r.source, r.row_pos, r.name, r.title, r.phone_number)
+                      for r in feeds.scan_feeds(files).collect())
+    assert ranks == {"alpha": 0, "beta": 1}
+    assert rows == [("alpha", 0, "A", None, "6085550100"), ("alpha", 1, None, "B", None)]
+    warned = " ".join(r.getMessage() for r in caplog.records)
+    assert "gamma.json" in warned and "beta.json" in warned
