@@ -34,3 +34,17 @@ def test_replace_table_replaces_contents(spark, tmp_path):
     replace_table(second, name)
     assert [tuple(r) for r in spark.table(name).collect()] == [("c", "2")]
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_lineage_cuts_keep_rows_and_count_them(spark):
+    from pyspark.sql import functions as F
+    from dirforge.session import checkpoint_counted, cut_lineage, scratch_dir
+    df = spark.range(1000).select((F.col("id") % 7).alias("k"), "id").where("id % 3 = 0")
+    want = Counter(tuple(r) for r in df.collect())
+    written = cut_lineage(df, "check")
+    plan = written._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and scratch_dir(spark) in plan
+    assert Counter(tuple(r) for r in written.collect()) == want
+    cut, n = checkpoint_counted(df)
+    assert n == sum(want.values())
+    assert Counter(tuple(r) for r in cut.collect()) == want
