@@ -52,13 +52,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` with repeated passages cut from ``text``, and
     ``__lines`` and ``__removed``: how many lines there were and went."""
-    marks = repeated_lines(docs).select(F.col("doc_id").alias("__id"), "line_numbers")
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("line_numbers"))
-    text = F.when(F.col("line_numbers").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n"))
+    marks = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("line_numbers").alias("__marked"))
+    lines, marked = F.split("text", "\n"), F.col("__marked").isNotNull()
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__marked"))
+    text = F.when(marked, F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")).otherwise(F.col("text"))
     return (docs.join(marks, F.col("doc_id") == F.col("__id"), "left")
             .withColumns({"__lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
-                          "__removed": F.when(F.col("line_numbers").isNull(), 0).otherwise(F.size("line_numbers")),
-                          "text": text})
-            .drop("__id", "line_numbers"))
+                          "__removed": F.when(marked, F.size("__marked")).otherwise(0), "text": text})
+            .drop("__id", "__marked"))

@@ -113,6 +113,20 @@ def mix_sources(docs: DataFrame, seed: int = 11) -> DataFrame:
     return found.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
+def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as it is taken.
+
+    The few documents at a shard's edges are taken in part and stay if that is
+    half or more. Documents without words go; rows that share an id are taken
+    alike.
+    """
+    copies = mix_sources(docs, seed).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("__copies"))
+    return (docs.join(copies.where(F.col("__copies") > 0), F.col("doc_id").eqNullSafe(F.col("__id")))
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+            .drop("__id", "__copies", "__copy"))
+
+
 def _join_source(left: DataFrame, right: DataFrame, also: Column | None = None) -> DataFrame:
     """Join on ``source``, null being a source like any other."""
     on = F.col("source").eqNullSafe(F.col("__source"))

@@ -173,26 +173,42 @@ def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN_ROW
     return fit_quality(rows["text"].to_pylist(), rows["quality"].to_numpy())
 
 
-def judge_quality(docs: DataFrame, model: QualityModel | None, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` of each document (its id by default) with the fault counts,
-    ``base_failed``, the calibrated ``quality_score`` and ``kept``."""
-    columns = ["doc_id"] if columns is None else columns
+def _verdicts(block: ta.TextBlock, model: QualityModel | None) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, failures of the fixed rules, scores, and what is kept."""
+    counts = text_counts(block)
+    words = counts["n_words"]
+    failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    score = model.probabilities(block) if model else np.ones(len(block))
+    return counts, failed, score, ~failed & (score >= KEEP_FROM)
+
+
+def judge_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """``doc_id`` of each document with its fault counts, ``base_failed``, the
+    calibrated ``quality_score`` and ``kept``."""
     ensure_workers_can_import(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    schema = ta.schema_with(docs.select("doc_id"), ", ".join(f"{c} long" for c in COUNT_NAMES)
+                            + ", base_failed boolean, quality_score double, kept boolean")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in ta.blocks(batch.column(len(columns))):
-                counts = text_counts(block)
-                words = counts["n_words"]
-                failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
-                score = shared.value.probabilities(block) if shared.value else np.ones(len(block))
-                rows = batch.slice(block.first, len(block))
+            for block in ta.blocks(batch.column(1)):
+                counts, failed, score, kept = _verdicts(block, shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[: len(columns)], *(pa.array(counts[c], pa.int64()) for c in COUNT_NAMES),
-                     pa.array(failed), pa.array(score, pa.float64()), pa.array(~failed & (score >= KEEP_FROM))], schema.names)
+                    [batch.column(0).slice(block.first, len(block)), *(pa.array(counts[c], pa.int64()) for c in COUNT_NAMES),
+                     pa.array(failed), pa.array(score, pa.float64()), pa.array(kept)], schema.names)
 
-    kept = docs.select(*(F.col(f"`{c}`") for c in columns))
-    schema = ta.schema_with(kept, ", ".join(f"{c} long" for c in COUNT_NAMES)
-                            + ", base_failed boolean, quality_score double, kept boolean")
-    return docs.select(*(F.col(f"`{c}`") for c in columns), F.col("text").alias("__text")).mapInArrow(judge, schema)
+    return docs.select("doc_id", "text").mapInArrow(judge, schema)
+
+
+def keep_good(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    ensure_workers_can_import(docs.sparkSession)
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch.column(text)):
+                yield batch.slice(block.first, len(block)).filter(pa.array(_verdicts(block, shared.value)[3]))
+
+    return docs.mapInArrow(keep, docs.schema)

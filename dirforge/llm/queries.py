@@ -4,13 +4,21 @@ DataFrame with one digest row per document, or per neighbour found."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dirforge.llm.bpe import encoding_digests
 from dirforge.llm.jaccard import similar_documents
+from dirforge.llm.language_id import identify_languages, train_languages
+from dirforge.llm.licenses import scan_licenses
 from dirforge.llm.line_windows import drop_repeated_lines
 from dirforge.llm.mixture import mix_sources
+from dirforge.llm.neighbour_graph import nearest_neighbours
 from dirforge.llm.quality import judge_quality, train_quality
+from dirforge.llm.substrings import remove_repeats
+from dirforge.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -38,3 +46,40 @@ def line_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return drop_repeated_lines(_table(spark, tables, "documents")).select(
         "doc_id", F.col("__lines").cast("long").alias("n_lines"),
         F.col("__removed").cast("long").alias("n_removed_lines"), "text")
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = _table(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    return identify_languages(docs, train_languages(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Byte-level token ids of each document and their decoding, as digests."""
+    return encoding_digests(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of each document."""
+    return count_tokens(_table(spark, tables, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def substring_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without byte strings of earlier ones."""
+    return remove_repeats(_table(spark, tables, "documents")).drop("kept")
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest_neighbours(_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices of each document."""
+    return scan_licenses(_table(spark, tables, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
