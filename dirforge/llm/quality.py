@@ -29,7 +29,7 @@ REPEAT_WINDOW = 8
 #: Texts with a lower calibrated probability of good quality are rejected.
 KEEP_FROM = 0.3
 #: Most labelled rows that one fit uses; their texts pass through the driver.
-TRAIN_ROWS = 4000
+TRAIN_ROWS = 3000
 SLOTS = 1 << 17
 
 COUNT_NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -128,14 +128,14 @@ def fit_quality(texts: list[str], good: np.ndarray, rounds: int = 60, rate: floa
             pair = (ta.owners(bounds) + block.first) * (2 * SLOTS) + found + k * SLOTS
             pair, count = np.unique(pair, return_counts=True)
             row = pair // (2 * SLOTS)
-            rows.append(row)
-            slots.append(pair % (2 * SLOTS))
-            shares.append(count / np.diff(bounds)[row - block.first])
+            rows.append(row.astype(np.int32))
+            slots.append((pair % (2 * SLOTS)).astype(np.int32))
+            shares.append((count / np.diff(bounds)[row - block.first]).astype(np.float32))
     slots, rows, shares = np.concatenate(slots), np.concatenate(rows), np.concatenate(shares)
-    fit = ~held[rows]
+    held_rows = held[rows]
     weights, first, second = (np.zeros(2 * SLOTS) for _ in range(3))
     shift = 0.0
-    fit_rows, fit_slots, fit_shares = rows[fit], slots[fit], shares[fit]
+    fit_rows, fit_slots, fit_shares = rows[~held_rows], slots[~held_rows], shares[~held_rows]
     for step in range(1, rounds + 1):
         margin = np.bincount(fit_rows, weights[fit_slots] * fit_shares, len(texts)) + shift
         error = np.where(held, 0, 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - good) / (~held).sum()
