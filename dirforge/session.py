@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "dirforge") -> SparkSession:
@@ -75,11 +77,17 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     Meant for wide results that later steps read a few columns of, such as
     parsed pages: reads of the table prune columns and push filters down,
     which a checkpoint cannot. A lost executor re-reads the written files
-    instead of replaying the plan.
+    instead of replaying the plan. The shuffle files behind the table are of no
+    more use and go at once, so a job of many stages needs the disk of one.
     """
     spark = df.sparkSession
     path = run_folder(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
