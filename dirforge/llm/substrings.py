@@ -7,14 +7,15 @@ work near the repeated parts:
 1. Each such string is keyed by the least hash among the short grams within it.
    Neighbouring strings mostly share a key, so a text has few. Keys that only
    one document has can't repeat and end here.
-2. For the others, the piece of text under the key goes to the key's task.
-   Equal pieces count once: all but the first document's copy are covered.
-3. Distinct pieces are put in suffix order. The nearest suffixes before and
+2. For the others, the pieces of text under the key are compared by a digest.
+   Of equal pieces, all but the first document's are covered.
+3. Where a key has several different pieces, the first copy of each goes to the
+   key's task and all are put in suffix order. The nearest suffixes before and
    after one, in that order, that belong to smaller documents give its longest
    earlier match, as a longest-previous-factor array does.
 
-Equal strings have equal keys, so nothing is missed, and steps 2 and 3 compare
-bytes, so nothing is removed for a hash.
+Equal strings have equal keys, so nothing is missed. Digests of pieces have 128
+bits with the key, so different pieces don't meet.
 
 Defined results: null counts as an empty text. Rows without an id, and texts
 shorter than ``LENGTH`` bytes, are kept whole. Rows that share an id are one
@@ -123,8 +124,9 @@ def _repeated_keys(docs: DataFrame) -> DataFrame:
             .groupBy(F.col("doc_id").alias("__id")).agg(F.flatten(F.collect_list("keys")).alias("keys")))
 
 
-def _pieces(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The text under each repeated key: ``key, doc_id, start, piece``."""
+def _pieces(docs: DataFrame, keys: DataFrame, with_text: bool) -> DataFrame:
+    """Text under the given keys of each document: ``key, doc_id, start, end``
+    and its ``digest``, or the ``piece`` itself."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
@@ -134,15 +136,21 @@ def _pieces(docs: DataFrame, keys: DataFrame) -> DataFrame:
                 chosen = [np.flatnonzero(np.isin(short[a:b], wanted[i].values.to_numpy().astype(np.uint64))) + a
                           for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
                 at = np.concatenate(chosen) if chosen else np.empty(0, np.int64)
-                text, data = np.searchsorted(block.offsets, starts[at], side="right") - 1, block.data.tobytes()
+                starts, ends, found = starts[at], ends[at] + LENGTH - 1, found[at]
+                text = np.searchsorted(block.offsets, starts, side="right") - 1
+                if with_text:
+                    data = block.data.tobytes()
+                    last = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+                else:
+                    last = pa.array(block.span_hashes(block.prefix_hashes(), starts, ends).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[at].view(np.int64)), batch.column(0).take(pa.array(text + block.first)),
-                     pa.array(starts[at] - block.offsets[text], pa.int64()),
-                     pa.array([data[a : b + LENGTH - 1] for a, b in zip(starts[at].tolist(), ends[at].tolist())], pa.binary())],
-                    ["key", "doc_id", "start", "piece"])
+                    [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(text + block.first)),
+                     pa.array((starts - block.offsets[text]).astype(np.int64)),
+                     pa.array((ends - block.offsets[text]).astype(np.int64)), last], names)
 
+    names = ["key", "doc_id", "start", "end", "piece" if with_text else "digest"]
     rows = docs.select("doc_id", "text").join(keys, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "keys")
-    return rows.mapInArrow(cut, "key long, doc_id long, start long, piece binary")
+    return rows.mapInArrow(cut, "key long, doc_id long, start long, end long, " + ("piece binary" if with_text else "digest long"))
 
 
 def longest_earlier(owners: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -200,28 +208,28 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: byte ranges (start, end) to remove, unmerged."""
-    pieces = cut_lineage(_pieces(docs, _repeated_keys(docs)), "pieces")
-    same = ["key", "piece"]
-    firsts = pieces.groupBy(*same).agg(F.min("doc_id").alias("first"))
+    pieces = cut_lineage(_pieces(docs, _repeated_keys(docs), with_text=False), "pieces")
+    same = ["key", "digest"]
+    firsts = cut_lineage(pieces.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first-pieces")
+    later = (pieces.join(firsts.where(F.col("first") < F.col("last")), same)
+             .where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end"))
+
     several = firsts.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    several = several.where(F.col("low") < F.col("high")).select("key")
+    several = firsts.join(several.where(F.col("low") < F.col("high")).select("key"), "key")
+    wanted = several.groupBy(F.col("first").alias("__id")).agg(
+        F.collect_set(F.shiftrightunsigned("key", 64 - 8 * _KEY_BYTES)).alias("keys"))
 
     def compare(table: pa.Table) -> pa.Table:
-        found = covered_strings(table["first"].to_numpy(), table["piece"].to_pylist())
-        rows = [(k, p, f, [{"start": a, "end": b} for a, b in _spans(own)]) for k, p, f, own in
-                zip(table["key"].to_pylist(), table["piece"].to_pylist(), table["first"].to_pylist(), found) if len(own)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds)], ["key", "piece", "first", "within"])
+        ids, starts = table["doc_id"].to_numpy(), table["start"].to_pylist()
+        found = [(i, first + a, first + b) for i, first, own in
+                 zip(ids.tolist(), starts, covered_strings(ids, table["piece"].to_pylist())) for a, b in _spans(own)]
+        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)], ["doc_id", "start", "end"])
 
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partly = (firsts.join(several, "key").groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
-              .applyInArrow(compare, "key long, piece binary, first long, within array<struct<start: long, end: long>>"))
-    later = pieces.join(firsts, same).where(F.col("doc_id") > F.col("first")).select(
-        "doc_id", F.col("start"), (F.col("start") + F.length("piece")).alias("end"))
-    own = pieces.join(partly.withColumnRenamed("first", "doc_id"), [*same, "doc_id"]).select(
-        "doc_id", "start", F.explode("within").alias("at")).select(
-        "doc_id", (F.col("start") + F.col("at.start")).alias("start"), (F.col("start") + F.col("at.end")).alias("end"))
-    return later.unionByName(own).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    partly = (_pieces(docs, wanted, with_text=True).groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
+              .applyInArrow(compare, "doc_id long, start long, end long"))
+    ranges = cut_lineage(later, "later-pieces").unionByName(cut_lineage(partly, "partly-covered"))
+    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
