@@ -42,6 +42,8 @@ _PARTS = 64
 MOST_MATCHES = 8
 #: Cost of verifying a candidate, in units of looking at one prefix match.
 VERIFY_COST = 20
+#: Other documents that an n-gram brings even if its count doesn't stand out.
+LEAST_BROUGHT = 0.3
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -93,7 +95,7 @@ def choose_prefix(excess: np.ndarray, needed: int) -> tuple[int, int]:
     size = len(excess)
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
     lengths = size - needed + matches
-    brought = np.cumsum(excess)[lengths - 1]
+    brought = np.cumsum(excess + LEAST_BROUGHT)[lengths - 1]
     best = int(np.argmin(lengths + brought * (1 + VERIFY_COST / matches**2)))
     return int(matches[best]), int(lengths[best])
 
@@ -125,19 +127,18 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
-def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` and the whole n-gram set of the documents in ``ids``."""
+def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [own.astype(np.int64) for _, own in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], schema.names)
 
     schema = ta.schema_with(docs.select("doc_id"), "shingles array<long>")
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(build, schema)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+    pairs = cut_lineage(pairs, "jaccard-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(build, schema)
+    sets = cut_lineage(sets.dropDuplicates(["doc_id"]), "jaccard-sets")
     with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("__a")), "a")
     with_both = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("__b")), "b")
     common = F.size(F.array_intersect("__a", "__b"))
@@ -163,12 +164,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     met = met.where(F.col("leader") < F.col("last")).drop("last")
     shared = cut_lineage(grams.join(met, "gram"), "jaccard-shared")
 
-    able = shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("matches").alias("least"))
-    sets = cut_lineage(_whole_sets(docs, able.select("doc_id"), size).dropDuplicates(["doc_id"]), "jaccard-sets")
-    led = (shared.where(F.col("leader") < F.col("doc_id")).groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
+    led = (shared.where(F.col("leader") < F.col("doc_id"))
+           .groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"), F.min("matches").alias("asked"))
+           .where(F.col("n") >= F.col("asked"))
            .groupBy("doc_id").agg(F.max(F.struct("n", "leader")).alias("best"))
            .select(F.col("best.leader").alias("a"), F.col("doc_id").alias("b")))
-    near_leader = cut_lineage(_verified(led, sets, percent), "jaccard-links")
+    near_leader = cut_lineage(_similar(led, docs, size, percent), "jaccard-links")
 
     group = connected_components(near_leader).select(F.col("node").alias("doc_id"), "component")
     placed = shared.drop("leader").join(group, "doc_id", "left").withColumn(
@@ -183,7 +184,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
              .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
              .where(F.col("n") >= F.col("asked")).select("a", "b"))
-    across = _verified(pairs, sets, percent)
+    across = _similar(pairs, docs, size, percent)
 
     copies = filled.join(firsts, same_set).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_components(near_leader.unionByName(across).unionByName(copies))
