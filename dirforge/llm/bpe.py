@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from dirforge.llm import textarrays as ta
 from dirforge.llm.lexicon import Lexicon, compile_lexicon
-from dirforge.session import run_folder
+from dirforge.session import cut_lineage, run_folder
 from dirforge.workers import ensure_workers_can_import
 
 #: Frequent words that the lexicon holds.
@@ -136,8 +136,10 @@ class Encoder:
 def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     """The words that stand most often after a space, over all documents."""
     words = docs.select(F.explode(F.slice(F.split("text", " "), 2, 2**31 - 1)).alias("word"))
-    return [row.word for row in words.where(F.length("word") > 0).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy(F.col("n").desc(), "word").limit(most).collect()]
+    counts = words.where(F.length("word") > 0).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # Written first: collected directly, every partition would send its own list.
+    best = cut_lineage(counts.orderBy(F.col("n").desc(), "word").limit(most), "frequent-words")
+    return [row.word for row in best.collect()]
 
 
 def publish_lexicon(docs: DataFrame, vocabulary: str) -> str:

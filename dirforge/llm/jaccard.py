@@ -5,8 +5,9 @@ similar enough share at least ``m`` of their first ``size - needed + m``
 n-grams, for any ``m``. A document whose first n-grams look common would bring
 many candidates; it takes a longer prefix and asks for more matches in return,
 as far as the estimated cost falls. A pair must share as many prefix n-grams as
-the less demanding of its two documents asks for. Only such pairs are verified,
-on the whole sets, so the result is exact.
+the less demanding of its two documents asks for, and the places of the matches must
+leave room for enough more. Only such pairs are verified, on the whole sets, so
+the result is exact.
 
 How common an n-gram is comes from a table of counts over the whole corpus,
 indexed by hash. The table has a fixed size; a crowded slot costs time, never
@@ -159,7 +160,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     same_set = ["n_shingles", "digest"]
     firsts = filled.groupBy(*same_set).agg(F.min("doc_id").alias("first"))
     kept = filled.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    grams = kept.select(F.explode("prefix").alias("gram"), "doc_id", "n_shingles", "matches")
+    grams = kept.select(F.posexplode("prefix").alias("place", "gram"), "doc_id", "n_shingles", "matches")
     met = grams.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     met = met.where(F.col("leader") < F.col("last")).drop("last")
     shared = cut_lineage(grams.join(met, "gram"), "jaccard-shared")
@@ -178,12 +179,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     placed = cut_lineage(placed.join(apart.where(F.col("low") < F.col("high")).select("gram"), "gram"), "jaccard-apart")
     a, b = placed.alias("a"), placed.alias("b")
     sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    # What two sets can have in common: the matches so far, and all that is left
+    # of the shorter rest after the last of them.
+    reach = F.col("n") + F.least("left_a", "left_b")
     pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                     & (F.col("a.component") != F.col("b.component"))
                     & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
-             .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("asked"))
-             .where(F.col("n") >= F.col("asked")).select("a", "b"))
+             .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), (sizes[0] + sizes[1]).alias("total"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("asked"),
+                  F.min(sizes[0] - F.col("a.place") - 1).alias("left_a"), F.min(sizes[1] - F.col("b.place") - 1).alias("left_b"))
+             .where((F.col("n") >= F.col("asked")) & ((100 + percent) * reach >= percent * F.col("total"))).select("a", "b"))
     across = _similar(pairs, docs, size, percent)
 
     copies = filled.join(firsts, same_set).select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
