@@ -14,9 +14,11 @@ from pyspark.sql.types import ArrayType
 
 from dirforge.functions.text import WORD_BOUNDARY, WS, WS_IN_CLASS, col_of, strip
 
-# Email: lower-case local part, '@', domain, dot, top-level label of 2+ letters.
-EMAIL_PATTERN = (r"(?U)" + WORD_BOUNDARY + r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
-                 + WORD_BOUNDARY)
+# Email (group 1): lower-case local part, '@', domain, dot, top-level label of 2+
+# letters. Of each run of local-part characters only the first word boundary is
+# tried, and the run is never given back, so long runs cost linear time.
+EMAIL_PATTERN = (r"(?U)(?<![a-z0-9._%+-])(?>[a-z0-9._%+-]*?" + WORD_BOUNDARY
+                 + r")([a-z0-9._%+-]++@[a-z0-9.-]+\.[a-z]{2,}" + WORD_BOUNDARY + ")")
 
 # Address with commas: "street, city, ST 12345" (street may hold commas).
 ADDRESS_WITH_COMMAS = (
@@ -76,6 +78,11 @@ def format_phone(phone: Column | str) -> Column:
             .otherwise(digits))
 
 
+def first_email(text: Column) -> Column:
+    """The first email address in lower-cased text, or null."""
+    return F.nullif(F.regexp_extract(text, EMAIL_PATTERN, 1), F.lit(""))
+
+
 def clean_email(email: Column | str) -> Column:
     """Stripped, lower-cased first email match; null when nothing matches.
 
@@ -83,7 +90,7 @@ def clean_email(email: Column | str) -> Column:
     """
     e = col_of(email)
     return F.when(_blank(e), e).otherwise(
-        F.regexp_substr(F.lower(strip(e)), F.lit(EMAIL_PATTERN)))
+        first_email(F.lower(strip(e))))
 
 
 def canonical_tags(tags: Column | str, tags_type=None) -> Column:

@@ -123,9 +123,10 @@ def master_list_sources(raw: DataFrame, source_col: str = "source") -> DataFrame
 
 def run_counts(raw: DataFrame, master: DataFrame, source_col: str = "source") -> DataFrame:
     """Rows loaded per source and in total, and rows left after deduplication."""
-    loaded = (raw.rollup(source_col).agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit("loaded").alias("stage"),
-                      F.col(source_col).cast("string").alias("source"), "n"))
+    by_source = raw.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    # A sum over no sources is still a row, so empty input reports 0.
+    total = by_source.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(F.lit(None).cast("string").alias("source"), "n")
+    loaded = by_source.unionByName(total).select(F.lit("loaded").alias("stage"), "source", "n")
     kept = master.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("master").alias("stage"), F.lit(None).cast("string").alias("source"), "n")
     return loaded.unionByName(kept)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.config import CrawlConfig, PageMarkers
-from dirforge.functions.clean import EMAIL_PATTERN
+from dirforge.functions.clean import first_email
 from dirforge.functions.text import WS, ascii_lower, first_non_empty, strip, \
     strip_candidates, stripped_join
 
@@ -169,7 +169,7 @@ def body_text_col() -> Column:
 
 
 def body_email_col(text: Column) -> Column:
-    return F.regexp_substr(text, F.lit(EMAIL_PATTERN))
+    return first_email(text)
 
 
 def social_col() -> Column:
@@ -178,32 +178,22 @@ def social_col() -> Column:
     return F.array_distinct(F.flatten(matches))
 
 
-def keyword_tags_col(text: Column, terms: list[str]) -> Column:
+def keyword_tags_col(text: Column, terms: Column) -> Column:
     """Terms whose lower-cased form occurs in ``text``, in list order; null if none.
 
-    One ``contains`` test per term over the same text, kept as plain
-    expressions (no lambda), so the text is built once per row and the tests
-    run in generated code.
+    ``text`` and ``terms`` should be plain columns, so that neither is built
+    again for every term.
     """
-    if not terms:
-        return F.lit(None).cast("array<string>")
-    hits = F.array_compact(F.array(*[F.when(text.contains(F.lower(F.lit(t))), F.lit(t))
-                                     for t in terms]))
-    return F.when(F.size(hits) > 0, hits)
+    hits = F.transform(F.filter(terms, lambda t: text.contains(t["lower"])), lambda t: t["term"])
+    return F.when(text.isNotNull() & (F.size(hits) > 0), hits)
 
 
-def _ascii_lower_text(term: str) -> str:
-    return re.sub(r"[A-Z]", lambda m: m.group(0).lower(), term)
-
-
-def about_link_col(terms: list[str]) -> Column:
+def about_link_col(terms: Column) -> Column:
     """First anchor with an href whose text (ASCII case folded) or raw href
     holds a term; its absolute URL, or null if that href is ''."""
     def matches(a):
-        cond = F.lit(False)
-        for k in terms:
-            cond = cond | a["low"].contains(_ascii_lower_text(k)) | a["href"].contains(k)
-        return cond
+        return F.exists(terms, lambda t: F.coalesce(a["low"].contains(t["ascii"]), F.lit(False))
+                        | F.coalesce(a["href"].contains(t["term"]), F.lit(False)))
     # Each anchor's text is case-folded once, not once per term.
     folded = F.transform(_with_href(F.col("anchors")), lambda a: F.struct(
         a["href"].alias("href"), a["abs_url"].alias("abs_url"),
@@ -234,13 +224,14 @@ def social_links(features: DataFrame) -> DataFrame:
     return features.select("page_id", social_col().alias("social_links"))
 
 
-def keyword_tags(features: DataFrame, terms: list[str]) -> DataFrame:
-    text = features.select("page_id", body_text_col().alias("_text"))
-    return text.select("page_id", keyword_tags_col(F.col("_text"), terms).alias("tags"))
+def keyword_tags(features: DataFrame, terms: Column) -> DataFrame:
+    text = features.select("page_id", body_text_col().alias("_text"), terms.alias("_terms"))
+    return text.select("page_id", keyword_tags_col(F.col("_text"), F.col("_terms")).alias("tags"))
 
 
-def about_link(features: DataFrame, terms: list[str]) -> DataFrame:
-    return features.select("page_id", about_link_col(terms).alias("about_url"))
+def about_link(features: DataFrame, terms: Column) -> DataFrame:
+    anchors = features.select("page_id", "anchors", terms.alias("_terms"))
+    return anchors.select("page_id", about_link_col(F.col("_terms")).alias("about_url"))
 
 
 def about_text(features: DataFrame) -> DataFrame:
@@ -256,7 +247,7 @@ def site_pages(features: DataFrame, config: CrawlConfig = CrawlConfig()) -> Data
     return features.where(url.startswith(config.redirect_prefix) & url.rlike(pattern))
 
 
-def site_pages_extract(features: DataFrame, tag_terms: list[str], about_terms: list[str],
+def site_pages_extract(features: DataFrame, tag_terms: Column, about_terms: Column,
                        config: CrawlConfig = CrawlConfig()) -> DataFrame:
     """Contact, tag and about-link fields of each provider site page.
 
@@ -265,7 +256,7 @@ def site_pages_extract(features: DataFrame, tag_terms: list[str], about_terms: l
     text = body_text_col()
     base = site_pages(features, config).select(
         "page_id", "url", "anchors", "ld_emails", "ld_phones", "ld_same_as",
-        text.alias("_text"))
+        text.alias("_text"), tag_terms.alias("_tag_terms"), about_terms.alias("_about_terms"))
     with_email = base.withColumn("body_email", body_email_col(F.col("_text")))
     use_ld = F.col("body_email").isNull()
     return with_email.select(
@@ -274,5 +265,5 @@ def site_pages_extract(features: DataFrame, tag_terms: list[str], about_terms: l
         F.when(use_ld, _first(F.col("ld_phones"))).alias("jsonld_phone"),
         F.when(use_ld, F.col("ld_same_as")).alias("same_as"),
         social_col().alias("anchor_social"),
-        keyword_tags_col(F.col("_text"), tag_terms).alias("tags"),
-        about_link_col(about_terms).alias("about_url"))
+        keyword_tags_col(F.col("_text"), F.col("_tag_terms")).alias("tags"),
+        about_link_col(F.col("_about_terms")).alias("about_url"))

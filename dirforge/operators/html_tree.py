@@ -11,9 +11,12 @@ Entities are decoded; comments are dropped; script and style bodies are text.
 from __future__ import annotations
 
 import json
+from html import unescape
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
+from dirforge.sources.feed_json import whole_characters
+
 VOID = frozenset(
     "area base basefont bgsound br col embed frame hr image img input keygen "
     "link meta param source track wbr".split())
@@ -92,6 +95,9 @@ class PageParser(HTMLParser):
     marked closed, until it reaches the top.
     """
 
+    # Elements whose content is text, whatever it looks like.
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "iframe", "noembed", "noframes", "xmp", "title", "textarea")
+
     def __init__(self, markers: dict):
         super().__init__(convert_charrefs=True)
         self.m = markers
@@ -423,9 +429,15 @@ class PageParser(HTMLParser):
         if nodes and nodes[-1].order > self._top_order_except(self.open_special, (tag,)):
             self._pop_to(nodes[-1])
 
+    def parse_marked_section(self, i, report=1):
+        """``<![...`` starts a comment up to the next ``>`` in HTML."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if not data:
             return
+        if self.cdata_elem in ("title", "textarea"):
+            data = unescape(data)
         if self.mode != "body" and self.counts["head_raw"] == 0:
             stripped = data.lstrip(HTML_SPACE)
             if not stripped:
@@ -444,9 +456,9 @@ class PageParser(HTMLParser):
 
 def _ld_values(value) -> list[str]:
     if isinstance(value, str):
-        return [value]
+        return [whole_characters(value)]
     if isinstance(value, list):
-        return [v for v in value if isinstance(v, str)]
+        return [whole_characters(v) for v in value if isinstance(v, str)]
     return []
 
 
@@ -474,6 +486,17 @@ def jsonld_contacts(text: str | None):
     return emails, phones, same_as
 
 
+def absolute_url(page_url: str | None, href: str | None) -> str | None:
+    """``href`` resolved against its page; null where it names no valid URL,
+    such as a placeholder ``http://[your-site]/``."""
+    if href is None:
+        return None
+    try:
+        return urljoin(page_url or "", href.strip(HTML_SPACE))
+    except ValueError:
+        return None
+
+
 def _values(nodes) -> list[str]:
     return [n.value() for n in nodes]
 
@@ -488,7 +511,7 @@ def page_features(html: str, url: str | None, markers: dict) -> dict:
         href = a["href"]
         anchors.append({
             "href": href,
-            "abs_url": None if href is None else urljoin(url or "", href),
+            "abs_url": absolute_url(url, href),
             "text": "".join(t.value() for t in a["text"]),
             "title": a["title"],
             "classes": a["classes"],

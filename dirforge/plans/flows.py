@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.config import CrawlConfig, PageMarkers, PROVIDER_FIELDS
@@ -39,8 +39,8 @@ def shared_latest(features: DataFrame) -> DataFrame:
     return cut_lineage(latest_per_key(features), "latest-fetches")
 
 
-def extract_providers(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
-                      about_terms: list[str], config: CrawlConfig = CrawlConfig(),
+def extract_providers(seeds: DataFrame, snapshot: DataFrame, tag_terms: Column,
+                      about_terms: Column, config: CrawlConfig = CrawlConfig(),
                       markers: PageMarkers = PageMarkers(),
                       features: DataFrame | None = None) -> DataFrame:
     """One 14-field provider record per reachable profile, with site and about
@@ -50,8 +50,8 @@ def extract_providers(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str
                                  features).select(*PROVIDER_FIELDS)
 
 
-def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
-                          about_terms: list[str], config: CrawlConfig = CrawlConfig(),
+def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: Column,
+                          about_terms: Column, config: CrawlConfig = CrawlConfig(),
                           markers: PageMarkers = PageMarkers(),
                           features: DataFrame | None = None) -> DataFrame:
     """Provider records with the page_id of their profile page."""
@@ -75,8 +75,8 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: list
         crawl.appended_description().alias("self_description"), "tags")
 
 
-def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: list[str],
-                     about_terms: list[str], config: CrawlConfig = CrawlConfig(),
+def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: Column,
+                     about_terms: Column, config: CrawlConfig = CrawlConfig(),
                      markers: PageMarkers = PageMarkers(),
                      features: DataFrame | None = None) -> DataFrame:
     """The crawl's reach per seed, as the extract flow follows it.
@@ -120,7 +120,7 @@ def clean_records_master(providers: DataFrame) -> DataFrame:
 
 
 def crawl_to_master(seeds: DataFrame, snapshot: DataFrame, feed_records: DataFrame,
-                    tag_terms: list[str], about_terms: list[str],
+                    tag_terms: Column, about_terms: Column,
                     config: CrawlConfig = CrawlConfig(),
                     markers: PageMarkers = PageMarkers()) -> DataFrame:
     """Extract providers from the crawl, clean them and consolidate them after

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,7 +46,7 @@ def _features(spark: SparkSession, base: str) -> DataFrame:
     return parse_pages(_t(spark, base, "snapshot"), MARKERS)
 
 
-def _terms(spark: SparkSession, base: str, list_name: str) -> list[str]:
+def _terms(spark: SparkSession, base: str, list_name: str) -> Column:
     return vocabulary_terms(_t(spark, base, "vocabulary"), list_name)
 
 
@@ -233,7 +233,8 @@ def scan_pages(spark: SparkSession, base: str) -> DataFrame:
     """Successfully fetched pages; the number of failed fetches is logged."""
     snapshot = _t(spark, base, "snapshot")
     failed = snapshot.where(~pages.is_success()).count()
-    log.info("snapshot has %d failed fetches", failed)
+    if failed:
+        log.warning("snapshot has %d failed fetches", failed)
     return pages.scan_pages(snapshot)
 
 

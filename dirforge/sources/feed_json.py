@@ -16,12 +16,22 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+def whole_characters(text: str) -> str:
+    """``text`` with each half of a surrogate pair that lacks its other half
+    replaced by U+FFFD. JSON escapes can spell such halves; UTF-8 cannot."""
+    if text.isascii():
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _as_text(value):
-    if value is None or isinstance(value, str):
+    if value is None:
         return value
+    if isinstance(value, str):
+        return whole_characters(value)
     if isinstance(value, bool):
         return "true" if value else "false"
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return whole_characters(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def parse_feed_body(body: str | None, fields: list[str]) -> tuple[str, list[dict]]:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A vocabulary is a parameter list, embedded in plans as a literal array; this
-# bound keeps it from growing into data.
-MAX_VOCABULARY_TERMS = 10_000
+from dirforge.functions.text import ascii_lower
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -21,18 +19,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def vocabulary_terms(vocabulary: DataFrame, list_name: str,
-                     max_terms: int = MAX_VOCABULARY_TERMS) -> list[str]:
-    """Terms of one vocabulary list in ``pos`` order.
+def vocabulary_terms(vocabulary: DataFrame, list_name: str) -> Column:
+    """Terms of one vocabulary list in ``pos`` order, as one array value.
 
-    Rows repeated with the same position count once; a term listed at two
-    positions is kept twice. Raises if the list exceeds ``max_terms``.
+    The array is a scalar subquery: Spark computes it once per query, whatever
+    its length, and no term passes through Python. Each element holds the
+    ``term`` and its lower-cased forms (``lower`` for all letters, ``ascii`` for
+    A-Z only). Rows repeated with the same position count once; a term listed at
+    two positions is kept twice. A list without rows is an empty array.
     """
-    rows = (vocabulary.where(F.col("list") == list_name)
-            .select("pos", "term").distinct()
-            .orderBy("pos", "term")
-            .limit(max_terms + 1)
-            .collect())
-    if len(rows) > max_terms:
-        raise ValueError(f"vocabulary list {list_name!r} has more than {max_terms} terms")
-    return [r.term for r in rows]
+    rows = vocabulary.where(F.col("list") == list_name).select("pos", "term").distinct()
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "term")))
+    return rows.agg(F.transform(ordered, lambda row: F.struct(
+        row["term"].alias("term"), F.lower(row["term"]).alias("lower"),
+        ascii_lower(row["term"]).alias("ascii"))).alias("terms")).scalar()

@@ -10,16 +10,22 @@ from dirforge.sources.sinks import replace_table
 from dirforge.sources.tables import vocabulary_terms
 
 
-def test_vocabulary_terms_order_repeats_and_bound(spark):
-    # Made-up vocabulary rows: a repeated row, a term at two positions, another list.
-    rows = [("tag", 2, "b"), ("tag", 0, "a"), ("tag", 0, "a"), ("tag", 5, "a"),
-            ("about", 0, "about"), ("tag", 1, None)]
-    vocab = spark.createDataFrame(rows, "list string, pos int, term string")
-    assert vocabulary_terms(vocab, "tag") == ["a", None, "b", "a"]
-    assert vocabulary_terms(vocab, "about") == ["about"]
-    assert vocabulary_terms(vocab, "missing") == []
-    with pytest.raises(ValueError):
-        vocabulary_terms(vocab, "tag", max_terms=3)
+def test_vocabulary_terms_order_and_repeats(spark):
+    vocab = spark.createDataFrame(
+        [("tag", 3, "b"), ("tag", 1, "A"), ("tag", 1, "A"), ("tag", 2, None), ("tag", 4, "A"), ("about", 1, "\u00c9a")],
+        "list string, pos int, term string")
+    one = lambda name: spark.range(1).select(vocabulary_terms(vocab, name).alias("t")).first().t
+    assert [t.term for t in one("tag")] == ["A", None, "b", "A"]
+    assert [tuple(t) for t in one("about")] == [("\u00c9a", "\u00e9a", "\u00c9a")]
+    assert one("missing") == []
+
+
+def test_long_vocabulary_lists_are_whole(spark):
+    from dirforge.operators.extract import keyword_tags
+    vocab = spark.range(12_000).selectExpr("'tag' list", "int(id) pos", "concat('Term', id, 'x') term")
+    pages = spark.createDataFrame([(1, ["has TERM11999x", "and term7x"]), (2, ["none"])], "page_id long, body_nodes array<string>")
+    got = {r.page_id: r.tags for r in keyword_tags(pages, vocabulary_terms(vocab, "tag")).collect()}
+    assert got == {1: ["Term7x", "Term11999x"], 2: None}
 
 
 def test_replace_table_replaces_contents(spark, tmp_path):
