@@ -36,7 +36,7 @@ from dirforge.workers import ensure_workers_can_import
 #: Frequent words that the lexicon holds.
 LEXICON_WORDS = 30_000
 #: Merged words that a worker remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

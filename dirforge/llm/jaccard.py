@@ -178,13 +178,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = cut_lineage(placed.join(apart.where(F.col("low") < F.col("high")).select("gram"), "gram"), "jaccard-apart")
     a, b = placed.alias("a"), placed.alias("b")
-    sizes = F.col("a.n_shingles"), F.col("b.n_shingles")
+    sizes, places = (F.col("a.n_shingles"), F.col("b.n_shingles")), (F.col("a.place"), F.col("b.place"))
+    # A match leaves this much in common at best: all before it and all after.
+    room = F.least(*places) + 1 + F.least(*(size - place - 1 for size, place in zip(sizes, places)))
     # What two sets can have in common: the matches so far, and all that is left
     # of the shorter rest after the last of them.
     reach = F.col("n") + F.least("left_a", "left_b")
     pairs = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                     & (F.col("a.component") != F.col("b.component"))
-                    & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
+                    & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+                    & ((100 + percent) * room >= percent * (sizes[0] + sizes[1])))
              .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), (sizes[0] + sizes[1]).alias("total"))
              .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("asked"),
                   F.min(sizes[0] - F.col("a.place") - 1).alias("left_a"), F.min(sizes[1] - F.col("b.place") - 1).alias("left_b"))
