@@ -59,7 +59,7 @@ def first_non_empty(arr: Column | str) -> Column:
 def ordered_concat(arr: Column | str, sep: str) -> Column:
     """Join the non-empty candidates in order, keeping repeats; null if none."""
     kept = F.filter(col_of(arr), lambda x: x.isNotNull() & (x != ""))
-    return F.when(F.size(kept) > 0, F.array_join(kept, sep))
+    return F.nullif(F.array_join(kept, sep), F.lit(""))
 
 
 def stripped_join(arr: Column | str, sep: str) -> Column:

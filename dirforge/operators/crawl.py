@@ -11,11 +11,15 @@ that hot key's partition when it is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.functions.urls import url_key
-from dirforge.session import checkpoint_counted
+from dirforge.operators.extract import about_text_col
+from dirforge.session import checkpoint_counted, cut_lineage
+from dirforge.sources.pages import fetch_failures
 
 
 def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame) -> DataFrame:
@@ -151,28 +155,103 @@ def site_fanout(profiles: DataFrame, latest: DataFrame) -> DataFrame:
             .select("redirect_url", "site_page_id", "website_link", "profiles"))
 
 
-def site_facts(site_extract: DataFrame, latest: DataFrame, about_texts: DataFrame) -> DataFrame:
-    """One row per site request key: the site page's fields and its about page.
+def site_facts(site_extract: DataFrame, latest: DataFrame) -> DataFrame:
+    """One row per site request key: the fields of the site page.
+
+    ``site_extract`` comes from ``site_pages_extract``.
+    """
+    return (latest.select(F.col("url_key").alias("site_key"),
+                          F.col("page_id").alias("site_page_id"))
+            .join(site_extract.withColumnRenamed("page_id", "site_page_id"), "site_page_id"))
+
+
+def with_about_pages(sites: DataFrame, latest: DataFrame) -> DataFrame:
+    """``sites`` with ``about_page_id``, the latest fetch of the about link's key."""
+    about = latest.select(F.col("url_key").alias("about_key"),
+                          F.col("page_id").alias("about_page_id"))
+    return (sites.withColumn("about_key", _key_or_own(url_key("about_url"), "site_page_id"))
+            .join(about, "about_key", "left").drop("about_key"))
+
+
+def with_about_text(sites: DataFrame, features: DataFrame) -> DataFrame:
+    """``sites`` with ``about_text``, the paragraph text of their about pages.
 
-    ``site_extract`` comes from ``site_pages_extract``; ``about_texts`` is
-    (page_id, about_text) of all pages. The about page is the latest fetch of
-    the about link's key.
+    Paragraphs are joined by page id and become text after the join, so only
+    about pages pay for it.
     """
-    sites = (latest.select(F.col("url_key").alias("site_key"),
-                           F.col("page_id").alias("site_page_id"))
-             .join(site_extract.withColumnRenamed("page_id", "site_page_id"), "site_page_id"))
-    about_pages = latest.select(F.col("url_key").alias("about_key"),
-                                F.col("page_id").alias("about_page_id"))
-    about = about_pages.join(about_texts.withColumnRenamed("page_id", "about_page_id"),
-                             "about_page_id")
-    return (sites.withColumn("about_key", url_key("about_url"))
-            .join(about, "about_key", "left")
-            .drop("about_key"))
+    paragraphs = features.select(F.col("page_id").cast("string").alias("about_id"), "p_nodes")
+    return (sites.withColumn("about_id", _key_or_own(F.col("about_page_id"), "site_page_id"))
+            .join(paragraphs, "about_id", "left")
+            .withColumn("about_text", about_text_col()).drop("about_id", "p_nodes"))
 
 
 def attach_sites(profiles: DataFrame, facts: DataFrame) -> DataFrame:
     """Left join profiles to their site facts by redirect URL; never drops a row."""
-    return profiles.join(facts, profiles["redirect_url"] == facts["site_key"], "left")
+    return profiles.join(
+        facts, _key_or_own(profiles["redirect_url"], profiles["page_id"]) == facts["site_key"], "left")
+
+
+def _key_or_own(key: Column, row_id: Column | str) -> Column:
+    """``key``, or a text of the row's own that no key equals where it is null.
+
+    Rows without a key then spread over all partitions of a left join rather
+    than meet in one.
+    """
+    row_id = F.col(row_id) if isinstance(row_id, str) else row_id
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\0"), row_id.cast("string")))
+
+
+#: What a crawl requests, in order.
+STAGES = ["listing", "profile", "site", "about"]
+
+
+def crawl_requests(starts: DataFrame, reachable: DataFrame, next_links: DataFrame,
+                   profile_links: DataFrame, redirects: DataFrame, latest: DataFrame,
+                   about_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(seed, stage, url_key): what each seed's crawl requests, once per stage.
+
+    ``redirects`` is (page_id, redirect_url); ``about_links`` gives (page_id, about_url) of
+    the pages whose ids it is handed.
+    """
+    def asked(stage: str, rows: DataFrame, url: str) -> DataFrame:
+        keys = rows.select("seed", F.lit(stage).alias("stage"), url_key(url).alias("url_key"))
+        return keys.where(F.col("url_key").isNotNull()).distinct()
+
+    def fetched(keys: DataFrame) -> DataFrame:
+        return keys.select("seed", "url_key").join(latest.select("url_key", "page_id"), "url_key").select("seed", "page_id")
+
+    listings = reachable.select("seed", "page_id")
+    followed = listings.join(next_links, "page_id").select("seed", F.col("next_url").alias("url"))
+    listing = asked("listing", starts.select("seed", "url").unionByName(followed), "url")
+    profile = asked("profile", listings.join(profile_links, "page_id"), "profile_url")
+    site = cut_lineage(asked("site", fetched(profile).join(redirects, "page_id"), "redirect_url"), "site-requests")
+    sites = fetched(site)
+    about = asked("about", sites.join(about_links(sites.select("page_id").distinct()), "page_id"), "about_url")
+    return listing.unionByName(profile).unionByName(site).unionByName(about)
+
+
+def frontier(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Requested web addresses never fetched: (url_key, stage).
+
+    An address counts as fetched, whatever the status, if a stored page was
+    requested by it or ended there. ``stage`` is the earliest that asked.
+    """
+    stages = F.array(*map(F.lit, STAGES))
+    known = snapshot.select(F.explode(F.array(url_key("request_url"), url_key("url"))).alias("url_key")).distinct()
+    return (requests.where(F.col("url_key").rlike("(?i)^https?:"))
+            .groupBy("url_key").agg(F.min(F.array_position(stages, F.col("stage"))).alias("turn"))
+            .join(known, "url_key", "left_anti")
+            .select("url_key", F.element_at(stages, F.col("turn").cast("int")).alias("stage")))
+
+
+def failures_by_stage(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Failed fetches per seed and requesting stage: (seed, stage, n).
+
+    A failed fetch counts once for each seed and stage that requested its URL.
+    """
+    failed = (fetch_failures(snapshot).select(url_key("request_url").alias("url_key"))
+              .groupBy("url_key").agg(F.count(F.lit(1)).alias("n")))
+    return requests.join(failed, "url_key").groupBy("seed", "stage").agg(F.sum("n").alias("n"))
 
 
 def resolved_email():

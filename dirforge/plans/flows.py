@@ -63,8 +63,8 @@ def extract_provider_rows(seeds: DataFrame, snapshot: DataFrame, tag_terms: Colu
     fields = extract.profile_pages_extract(features, markers, config, only_profiles=False) \
         .drop("source_url")
     profiles = linked.join(fields, "page_id", "left")
-    facts = crawl.site_facts(extract.site_pages_extract(features, tag_terms, about_terms, config),
-                             latest, extract.about_text(features))
+    sites = crawl.site_facts(extract.site_pages_extract(features, tag_terms, about_terms, config), latest)
+    facts = crawl.with_about_text(crawl.with_about_pages(sites, latest), features)
     joined = crawl.attach_sites(profiles, facts)
     return joined.select(
         "page_id", "name", "source_url",
@@ -94,13 +94,28 @@ def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: Column,
     fields = (extract.profile_pages_extract(features, markers, config, only_profiles=False)
               .select("page_id", "redirect_url")
               .join(per_seed.select("page_id").distinct(), "page_id", "left_semi"))
-    facts = crawl.site_facts(extract.site_pages_extract(features, tag_terms, about_terms, config),
-                             latest, extract.about_text(features))
-    attached = crawl.attach_sites(fields, facts).select("page_id", "site_page_id",
+    sites = crawl.site_facts(extract.site_pages_extract(features, tag_terms, about_terms, config), latest)
+    attached = crawl.attach_sites(fields, crawl.with_about_pages(sites, latest)).select("page_id", "site_page_id",
                                                          "about_page_id")
     return crawl.crawl_run_counts(starts, reach, links, per_seed, attached)
 
 
+def crawl_requests(seeds: DataFrame, snapshot: DataFrame, about_terms: Column,
+                   config: CrawlConfig = CrawlConfig(),
+                   markers: PageMarkers = PageMarkers()) -> DataFrame:
+    """Request keys that each seed's crawl asks for, by stage: listing, profile,
+    site or about page."""
+    features = shared_features(snapshot, markers)
+    latest = shared_latest(features)
+    starts = seed_urls(seeds, config.listing_base)
+    next_links = extract.next_page_link(features, markers)
+    redirects = extract.profile_pages_extract(features, markers, config, only_profiles=False)
+    return crawl.crawl_requests(
+        starts, crawl.reachable_listings(starts, latest, next_links), next_links,
+        extract.listing_links(features, markers), redirects.select("page_id", "redirect_url"), latest,
+        lambda ids: extract.about_link(features.join(ids, "page_id", "left_semi"), about_terms))
+
+
 def provider_feed(providers: DataFrame, order_col: str | None = None) -> DataFrame:
     """Provider records as one consolidation feed (``website_link`` is an alias)."""
     cols = [c for c in ("name", "phone", "website_link", "address", "city", "email",

@@ -20,15 +20,17 @@ from dirforge.operators import candidates as CA
 from dirforge.operators import consolidate as CO
 from dirforge.operators import crawl as CR
 from dirforge.operators import extract as X
+from dirforge.operators import history as HI
 from dirforge.operators.clean import clean_providers as clean_flow
 from dirforge.operators.clean import export_projection, split_address as split_flow
 from dirforge.operators.features import page_features as parse_pages
 from dirforge.plans import flows
 from dirforge.session import run_folder
 from dirforge.sources import feeds, pages
-from dirforge.sources.sinks import read_json, replace_table, write_json_replace_unless_empty
+from dirforge.sources.sinks import (read_csv, read_json, replace_table, write_csv_append,
+                                    write_json_replace_unless_empty)
 from dirforge.sources.tables import read_table, table_path, vocabulary_terms
-from dirforge.streaming.export import run_export
+from dirforge.streaming.export import EXPORT_SCHEMA, run_export
 
 log = logging.getLogger("dirforge")
 
@@ -97,12 +99,16 @@ def clean_providers(spark: SparkSession, base: str) -> DataFrame:
     return clean_flow(_t(spark, base, "provider_records"))
 
 
-def export_providers_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Provider records appended to a CSV export folder, read back as written."""
-    from dirforge.sources.sinks import read_csv, write_csv_append
-    from dirforge.streaming.export import EXPORT_SCHEMA
-    out = run_folder(spark, "export-csv")
-    write_csv_append(export_projection(_t(spark, base, "provider_records")), out)
+def export_providers_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Provider records appended to the CSV export folder ``out`` (a fresh
+    scratch folder by default); returns the whole export."""
+    return _append_export(_t(spark, base, "provider_records"), out)
+
+
+def _append_export(providers: DataFrame, out: str | None) -> DataFrame:
+    spark = providers.sparkSession
+    out = out or run_folder(spark, "export-csv")
+    write_csv_append(export_projection(providers), out)
     return read_csv(spark, out, EXPORT_SCHEMA)
 
 
@@ -111,6 +117,16 @@ def clean_records_master(spark: SparkSession, base: str) -> DataFrame:
     return flows.clean_records_master(_t(spark, base, "provider_records"))
 
 
+def provider_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each version of a provider's contact data, with the time it held."""
+    return HI.provider_history(_t(spark, base, "provider_records"))
+
+
+def providers_by_state_and_tag(spark: SparkSession, base: str) -> DataFrame:
+    """Providers per state and tag, from each provider's newest records."""
+    return HI.providers_by_state_and_tag(_t(spark, base, "provider_records"))
+
+
 # ----- feed consolidation ----------------------------------------------------
 
 def phone_digits(spark: SparkSession, base: str) -> DataFrame:
@@ -147,19 +163,32 @@ def feed_first_rows(spark: SparkSession, base: str) -> DataFrame:
     return CO.feed_first_rows(_t(spark, base, "feed_records"), flows.FEED_ORDER)
 
 
-def master_list(spark: SparkSession, base: str) -> DataFrame:
-    """The deduplicated master list of the feed rows."""
-    return CO.master_list(_t(spark, base, "feed_records"), flows.FEED_ORDER)
+def master_list(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The deduplicated master list of the feed rows.
+
+    It replaces the JSON Lines folder ``out`` (a fresh scratch folder by
+    default), keeping null fields; without feed rows nothing is written.
+    Returns the records as written.
+    """
+    return _write_master(_t(spark, base, "feed_records"), flows.FEED_ORDER, out)
 
 
-def master_table_replace(spark: SparkSession, base: str,
-                         table: str = MASTER_TABLE) -> DataFrame:
+def _write_master(rows: DataFrame, order: list[str], out: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    out = out or run_folder(spark, "master-json")
+    if not write_json_replace_unless_empty(CO.master_list(rows, order), out, rows):
+        return spark.createDataFrame([], MASTER_SCHEMA)
+    return read_json(spark, out, MASTER_SCHEMA)
+
+
+def master_table_replace(spark: SparkSession, base: str, table: str = MASTER_TABLE,
+                         folder: str | None = None) -> DataFrame:
     """The master list loaded into a table that it replaces as a whole.
 
-    A table new to the catalog is created in the shared scratch folder.
+    Tables are stored below ``folder``, by default the session's warehouse.
     """
-    replace_table(master_list(spark, base), table, run_folder(spark, "master-table"))
-    return spark.table(table).select(*MASTER_FIELDS)
+    replace_table(CO.master_list(_t(spark, base, "feed_records"), flows.FEED_ORDER), table, folder)
+    return spark.table(table)
 
 
 def consolidation_run_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -187,12 +216,7 @@ def master_list_from_files(spark: SparkSession, base: str,
     null fields; when no file adds a record nothing is written. Returns the
     records as written.
     """
-    rows = feeds.scan_feeds(_t(spark, base, "feed_files"))
-    master = CO.master_list(rows, ["file_name", "row_pos"])
-    out = out or run_folder(spark, "master-json")
-    if not write_json_replace_unless_empty(master, out, rows):
-        return spark.createDataFrame([], MASTER_SCHEMA)
-    return read_json(spark, out, MASTER_SCHEMA)
+    return _write_master(feeds.scan_feeds(_t(spark, base, "feed_files")), ["file_name", "row_pos"], out)
 
 
 # ----- field candidates -------------------------------------------------------
@@ -352,7 +376,9 @@ def about_text(spark: SparkSession, base: str) -> DataFrame:
 
 def site_pages_extract(spark: SparkSession, base: str) -> DataFrame:
     """Contact, tag and about-link fields of provider site pages."""
-    return X.site_pages_extract(_features(spark, base), _terms(spark, base, "tag"),
+    # Other pages are dropped before they are parsed.
+    pages_of_sites = X.site_pages(_t(spark, base, "snapshot"), CONFIG)
+    return X.site_pages_extract(parse_pages(pages_of_sites, MARKERS), _terms(spark, base, "tag"),
                                 _terms(spark, base, "about"), CONFIG)
 
 
@@ -379,12 +405,13 @@ def join_profiles(spark: SparkSession, base: str) -> DataFrame:
     return CR.join_profiles(reach, X.listing_links(features, MARKERS), latest)
 
 
-def _profiles_with_sites(spark: SparkSession, base: str) -> DataFrame:
+def _profiles_with_sites(spark: SparkSession, base: str, about: bool = False) -> DataFrame:
     snapshot, features, latest = _crawl_inputs(spark, base)
     profiles = CR.latest_profiles(X.profile_pages_extract(features, MARKERS, CONFIG), latest)
     facts = CR.site_facts(X.site_pages_extract(features, _terms(spark, base, "tag"),
-                                               _terms(spark, base, "about"), CONFIG),
-                          latest, X.about_text(features))
+                                               _terms(spark, base, "about"), CONFIG), latest)
+    if about:
+        facts = CR.with_about_text(CR.with_about_pages(facts, latest), features)
     return CR.attach_sites(profiles, facts)
 
 
@@ -410,7 +437,7 @@ def resolve_contacts(spark: SparkSession, base: str) -> DataFrame:
 
 def join_about(spark: SparkSession, base: str) -> DataFrame:
     """Each profile's description with its about page's text appended."""
-    return _profiles_with_sites(spark, base).select(
+    return _profiles_with_sites(spark, base, about=True).select(
         "page_id", "about_page_id", CR.appended_description().alias("self_description"))
 
 
@@ -421,6 +448,27 @@ def extract_providers(spark: SparkSession, base: str) -> DataFrame:
         _terms(spark, base, "about"), CONFIG, MARKERS)
 
 
+def export_crawl_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The crawl's providers, uncleaned, appended to the CSV export folder
+    ``out`` (a fresh scratch folder by default); returns the whole export."""
+    return _append_export(extract_providers(spark, base), out)
+
+
+def crawl_failures_by_stage(spark: SparkSession, base: str) -> DataFrame:
+    """Failed fetches per seed and the crawl stage that requested them."""
+    return CR.failures_by_stage(_requests(spark, base), _t(spark, base, "snapshot"))
+
+
+def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """Web addresses that the crawl wants next: requested, but never fetched."""
+    return CR.frontier(_requests(spark, base), _t(spark, base, "snapshot"))
+
+
+def _requests(spark: SparkSession, base: str) -> DataFrame:
+    return flows.crawl_requests(_t(spark, base, "seeds"), _t(spark, base, "snapshot"),
+                                _terms(spark, base, "about"), CONFIG, MARKERS)
+
+
 def crawl_run_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per seed: listing pages, profile links, profiles, and those with a site
     page and an about page."""
@@ -439,16 +487,21 @@ def crawl_to_master(spark: SparkSession, base: str) -> DataFrame:
 
 # ----- streaming exports ---------------------------------------------------------------
 
-def stream_export_append(spark: SparkSession, base: str) -> DataFrame:
-    """Provider records streamed into the CSV export, read back as written."""
-    run = run_folder(spark, "stream-export")
-    return run_export(spark, table_path(base, "provider_records"),
-                      os.path.join(run, "out"), os.path.join(run, "checkpoint"))
+def stream_export_append(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Provider records streamed into the CSV export folder ``out`` (a fresh
+    scratch folder by default); returns the whole export.
+
+    Progress is kept in the folder ``<out>-progress``: a later call with the
+    same ``out`` goes on after the last written row.
+    """
+    return _stream_export(spark, base, out, clean=False)
+
 
+def stream_clean_append(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Like ``stream_export_append``, with the records cleaned as they stream."""
+    return _stream_export(spark, base, out, clean=True)
 
-def stream_clean_append(spark: SparkSession, base: str) -> DataFrame:
-    """Provider records cleaned as they stream into the CSV export."""
-    run = run_folder(spark, "stream-clean")
-    return run_export(spark, table_path(base, "provider_records"),
-                      os.path.join(run, "out"), os.path.join(run, "checkpoint"), clean=True)
 
+def _stream_export(spark: SparkSession, base: str, out: str | None, clean: bool) -> DataFrame:
+    out = (out or os.path.join(run_folder(spark, "stream-export"), "out")).rstrip("/")
+    return run_export(spark, table_path(base, "provider_records"), out, f"{out}-progress", clean)

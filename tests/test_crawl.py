@@ -145,6 +145,33 @@ def test_extract_providers(spark, crawl_dir):
     assert rows[BASE + "p2/2"].tags == ["grief"]
 
 
+def test_crawl_export_appends_uncleaned_providers(spark, crawl_dir, tmp_path):
+    Q.export_crawl_csv(spark, crawl_dir, str(tmp_path / "export"))
+    rows = Q.export_crawl_csv(spark, crawl_dir, str(tmp_path / "export")).collect()
+    assert len(rows) == 8
+    one = next(r for r in rows if r.source_url == BASE + "p1/1")
+    assert (one.phone, one.tags, one.address) == ("+1-608-555-0101", "Anxiety,DBT", "1 Main St, Madison, WI 53703")
+
+
+def test_failures_by_the_stage_that_requested_them(spark, crawl_dir, tmp_path):
+    assert [tuple(r) for r in Q.crawl_failures_by_stage(spark, crawl_dir).collect()] == [("Test County", "profile", 2)]
+    # The same crawl with later failures of a site, its about page, a listing and a page nobody links.
+    more = [REDIRECT.format(101), "https://www.one.example/about-us", BASE + "test-county", BASE + "--nowhere",
+            BASE + "unlinked/9"]
+    snapshot = spark.read.parquet(f"{crawl_dir}/snapshot.parquet")
+    late = [(200 + i, url, url, 500, None, dt.datetime(2026, 2, 1), None) for i, url in enumerate(more)]
+    snapshot.unionByName(spark.createDataFrame(late, snapshot.schema)).write.parquet(f"{tmp_path}/snapshot.parquet")
+    for table in ("seeds", "vocabulary"):
+        spark.read.parquet(f"{crawl_dir}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    assert sorted(tuple(r) for r in Q.crawl_failures_by_stage(spark, str(tmp_path)).collect()) == [
+        ("  Nowhere", "listing", 1), ("Test County", "about", 1), ("Test County", "listing", 1),
+        ("Test County", "profile", 2), ("Test County", "site", 1)]
+
+
+def test_frontier_lists_what_was_never_fetched(spark, crawl_dir):
+    assert [tuple(r) for r in Q.crawl_frontier(spark, crawl_dir).collect()] == [(BASE + "--nowhere", "listing")]
+
+
 def test_extract_then_clean_keeps_rows(spark, crawl_dir):
     from dirforge.operators.clean import clean_providers
     providers = Q.extract_providers(spark, crawl_dir)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
 
+from dirforge.plans import queries as Q
 from dirforge.sources.sinks import replace_table
 from dirforge.sources.tables import vocabulary_terms
 
@@ -35,10 +37,12 @@ def test_replace_table_replaces_contents(spark, tmp_path):
     replace_table(first, name, str(tmp_path / "table"))
     assert Counter(tuple(r) for r in spark.table(name).collect()) == \
         Counter([("a", "1"), ("b", None)])
-    # Columns are matched by name, whatever their order in the new rows.
-    second = spark.createDataFrame([("2", "c")], "phone string, name string")
-    replace_table(second, name)
-    assert [tuple(r) for r in spark.table(name).collect()] == [("c", "2")]
+    # Columns are replaced too: by more, and by fewer that come from the table itself.
+    second = spark.createDataFrame([("2", "c", 3)], "phone string, name string, visits int")
+    replace_table(second, name, str(tmp_path))
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"phone": "2", "name": "c", "visits": 3}]
+    replace_table(spark.table(name).select("visits"), name, str(tmp_path))
+    assert [r.asDict() for r in spark.table(name).collect()] == [{"visits": 3}]
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
@@ -54,3 +58,21 @@ def test_lineage_cuts_keep_rows_and_count_them(spark):
     cut, n = checkpoint_counted(df)
     assert n == sum(want.values())
     assert Counter(tuple(r) for r in cut.collect()) == want
+
+
+def test_master_list_is_written_unless_there_are_no_rows(spark, data_root, tmp_path):
+    base, out = os.path.join(data_root, "odd"), str(tmp_path / "master")
+    rows = Q.master_list(spark, base, out).collect()
+    assert rows and Counter(rows) == Counter(Q.read_json(spark, out, Q.MASTER_SCHEMA).collect())
+    empty = str(tmp_path / "none")
+    spark.read.parquet(f"{base}/feed_records.parquet").limit(0).write.parquet(f"{empty}/feed_records.parquet")
+    assert Q.master_list(spark, empty, str(tmp_path / "nothing")).collect() == []
+    assert not os.path.exists(tmp_path / "nothing")
+
+
+def test_exports_append_and_streams_resume(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "odd")
+    once = Q.export_providers_csv(spark, base, str(tmp_path / "batch")).count()
+    assert Q.export_providers_csv(spark, base, str(tmp_path / "batch")).count() == 2 * once > 0
+    for _ in range(2):
+        assert Q.stream_export_append(spark, base, str(tmp_path / "stream")).count() == once
