@@ -32,6 +32,7 @@ WINDOW = 64
 UNITS = 6
 #: Most labelled texts that a fit uses, dealt evenly over the languages.
 TRAIN_ROWS = 2000
+_SLICES = 64
 _LETTERS = ta.byte_set((0x41, 0x5A), (0x61, 0x7A))
 
 
@@ -184,13 +185,21 @@ def fit_languages(texts: list[str], languages: list[str], rounds: int = 300, bat
 
 
 def train_languages(labelled: DataFrame, most_rows: int = TRAIN_ROWS) -> LanguageModel | None:
-    """Fit on at most ``most_rows`` rows of ``text`` and ``lang``, chosen by a
-    hash of the text, as evenly over the languages as there are rows."""
+    """Fit on at most ``most_rows`` different rows of ``text`` and ``lang``,
+    chosen by a hash of the text, as evenly over the languages as there are rows.
+
+    Hashes are ranked within slices of each language first, so a language that
+    holds most rows is not ranked by one task. Only chosen texts are moved.
+    """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
         "text", "lang", F.xxhash64("text").alias("at"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("at"))
-    chosen = (rows.withColumn("turn", turn).where(F.col("turn") <= most_rows)
-              .orderBy("turn", "lang").limit(most_rows).select("text", "lang").toArrow())
+    turn = lambda *group: F.row_number().over(Window.partitionBy("lang", *group).orderBy("at"))
+    hashes = (rows.select("lang", "at").distinct().withColumn("slice", F.pmod("at", F.lit(_SLICES)))
+              .withColumn("turn", turn("slice")).where(F.col("turn") <= most_rows))
+    picked = (hashes.withColumn("turn", turn()).where(F.col("turn") <= most_rows)
+              .orderBy("turn", "lang").limit(most_rows).select("turn", "lang", "at"))
+    chosen = (rows.join(F.broadcast(picked), ["lang", "at"]).groupBy("turn", "lang").agg(F.min("text").alias("text"))
+              .orderBy("turn", "lang").toArrow())
     return fit_languages(chosen["text"].to_pylist(), chosen["lang"].to_pylist())
 
 
