@@ -5,7 +5,8 @@ similar enough share at least ``m`` of their first ``size - needed + m``
 n-grams, for any ``m``. A document whose first n-grams look common would bring
 many candidates; it takes a longer prefix and asks for more matches in return,
 as far as the estimated cost falls. A pair must share as many prefix n-grams as
-the less demanding of its two documents asks for, and the places of the matches must
+the less demanding of its two documents asks for, within the part of both
+prefixes that sets of these two sizes need, and the places of the matches must
 leave room for enough more. Only such pairs are verified, on the whole sets, so
 the result is exact.
 
@@ -90,13 +91,19 @@ def _count_table(docs: DataFrame, size: int) -> np.ndarray:
     return table.reshape(-1)
 
 
-def choose_prefix(excess: np.ndarray, needed: int) -> tuple[int, int]:
+def choose_prefix(excess: np.ndarray, percent: int) -> tuple[int, int]:
     """Matches to ask for and prefix length, given how many other documents
-    each n-gram is likely to bring, in order."""
+    each n-gram is likely to bring, in order.
+
+    The length serves partners of any size. The cost is that of partners of the
+    same size, which need more in common and so look at less of the prefix.
+    """
     size = len(excess)
+    needed = -(-percent * size // 100)
     matches = np.arange(1, min(MOST_MATCHES, needed) + 1)
     lengths = size - needed + matches
-    brought = np.cumsum(excess + LEAST_BROUGHT)[lengths - 1]
+    looked_at = size - -(-2 * percent * size // (100 + percent)) + matches
+    brought = np.cumsum(excess + LEAST_BROUGHT)[looked_at - 1]
     best = int(np.argmin(lengths + brought * (1 + VERIFY_COST / matches**2)))
     return int(matches[best]), int(lengths[best])
 
@@ -118,7 +125,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     continue
                 common = shared.value[own >> np.uint64(64 - SLOT_BITS)]
                 order = np.argsort(common, kind="stable")
-                asked, length = choose_prefix(common[order].astype(np.float64), -(-percent * len(own) // 100))
+                asked, length = choose_prefix(common[order].astype(np.float64), percent)
                 matches.append(asked), prefixes.append(own[order[:length]].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
@@ -147,6 +154,17 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
 
 
+def _foremost_leaders(links: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component``: for every document ``b`` linked with one
+    leader ``a``, the leader up to four links further on. Sets of one component
+    are connected; a longer chain only leaves a few more pairs to compare."""
+    up = links.select(F.col("b").alias("doc_id"), F.col("a").alias("component"))
+    for _ in range(2):
+        further = up.select(F.col("doc_id").alias("component"), F.col("component").alias("further"))
+        up = up.join(further, "component", "left").select("doc_id", F.coalesce("further", "component").alias("component"))
+    return up
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -172,15 +190,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
            .select(F.col("best.leader").alias("a"), F.col("doc_id").alias("b")))
     near_leader = cut_lineage(_similar(led, docs, size, percent), "jaccard-links")
 
-    group = connected_components(near_leader).select(F.col("node").alias("doc_id"), "component")
-    placed = shared.drop("leader").join(group, "doc_id", "left").withColumn(
+    placed = shared.drop("leader").join(_foremost_leaders(near_leader), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     apart = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = cut_lineage(placed.join(apart.where(F.col("low") < F.col("high")).select("gram"), "gram"), "jaccard-apart")
     a, b = placed.alias("a"), placed.alias("b")
     sizes, places = (F.col("a.n_shingles"), F.col("b.n_shingles")), (F.col("a.place"), F.col("b.place"))
-    # A match leaves this much in common at best: all before it and all after.
-    room = F.least(*places) + 1 + F.least(*(size - place - 1 for size, place in zip(sizes, places)))
+    asked = F.least("a.matches", "b.matches")
+    rest = F.least(*(size - place - 1 for size, place in zip(sizes, places)))
+    # Each of the first matches asked for leaves this much in common: itself and
+    # those before it, and all after it.
+    room = rest + F.least(asked, *(place + 1 for place in places))
     # What two sets can have in common: the matches so far, and all that is left
     # of the shorter rest after the last of them.
     reach = F.col("n") + F.least("left_a", "left_b")
@@ -189,7 +209,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                     & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
                     & ((100 + percent) * room >= percent * (sizes[0] + sizes[1])))
              .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), (sizes[0] + sizes[1]).alias("total"))
-             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("a.matches", "b.matches")).alias("asked"),
+             .agg(F.count(F.lit(1)).alias("n"), F.min(asked).alias("asked"),
                   F.min(sizes[0] - F.col("a.place") - 1).alias("left_a"), F.min(sizes[1] - F.col("b.place") - 1).alias("left_b"))
              .where((F.col("n") >= F.col("asked")) & ((100 + percent) * reach >= percent * F.col("total"))).select("a", "b"))
     across = _similar(pairs, docs, size, percent)
