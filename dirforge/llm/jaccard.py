@@ -40,6 +40,8 @@ from dirforge.workers import ensure_workers_can_import
 
 SLOT_BITS = 20
 _PARTS = 64
+#: Bits that mark the ids of candidates: 8 MB.
+ID_SLOTS = 1 << 26
 #: Most prefix n-grams that a pair can be asked to share.
 MOST_MATCHES = 8
 #: Cost of verifying a candidate, in units of looking at one prefix match.
@@ -135,23 +137,41 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
+def _likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``ids``, and few others.
+
+    Ids are looked up by hash in bitmaps of ``ID_SLOTS`` bits in all, so other
+    texts stay where they are. More ids than that let more rows through, which
+    find no partner in a later join.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmaps = ids.groupBy(bucket.alias("__bucket")).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(bitmaps), bucket == F.col("__bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
+
+    Texts travel to the pairs and become sets there: unlike hashes, they
+    compress, so the shuffles are a fraction of the size."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [own.astype(np.int64) for _, own in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], schema.names)
+            similar = []
+            for (_, a), (_, b) in zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size)):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                similar.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    schema = ta.schema_with(docs.select("doc_id"), "shingles array<long>")
     pairs = cut_lineage(pairs, "jaccard-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(build, schema)
-    sets = cut_lineage(sets.dropDuplicates(["doc_id"]), "jaccard-sets")
-    with_a = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("__a")), "a")
-    with_both = with_a.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("__b")), "b")
-    common = F.size(F.array_intersect("__a", "__b"))
-    return (with_both.select("a", "b", common.alias("common"), (F.size("__a") + F.size("__b")).alias("total"))
-            .where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
+    texts = _likely_among(docs.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
+    texts = cut_lineage(texts, "jaccard-texts")
+    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, pairs.schema)
 
 
 def _foremost_leaders(links: DataFrame) -> DataFrame:
@@ -178,6 +198,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     same_set = ["n_shingles", "digest"]
     firsts = filled.groupBy(*same_set).agg(F.min("doc_id").alias("first"))
     kept = filled.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # Read twice below, with different columns; written, it is shuffled once.
+    kept = cut_lineage(kept.select("doc_id", "n_shingles", "matches", "prefix"), "jaccard-distinct")
     grams = kept.select(F.posexplode("prefix").alias("place", "gram"), "doc_id", "n_shingles", "matches")
     met = grams.groupBy("gram").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     met = met.where(F.col("leader") < F.col("last")).drop("last")
