@@ -70,14 +70,22 @@ def test_drop_repeated_lines(odd_docs):
     got, seen = _by_id(drop_repeated_lines(odd_docs)), set()
     for i, text in sorted((i, t) for i, t in _texts_of(odd_docs).items() if i is not None and t is not None):
         lines, covered = text.split("\n"), set()
-        for k in range(len(lines) - 2):
-            window = tuple(lines[k : k + 3])
-            covered |= {k, k + 1, k + 2} if window in seen else set()
-            seen.add(window)
+        for k, size in ((k, size) for k in range(len(lines)) for size in (1, 2, 3) if k + size <= len(lines)):
+            window = tuple(lines[k : k + size])
+            if len(" ".join(window).split()) >= (1 if size == 3 else 50):
+                covered |= set(range(k, k + size)) if window in seen else set()
+                seen.add(window)
         assert got[i].text == "\n".join(x for k, x in enumerate(lines) if k not in covered)
     assert got[0].text is None and got[None].text == "no id"
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    long, half, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 50), ("b", 25), ("c", 25)))
+    texts = [f"{long}\nshort", f"{half}\n{other}", long, f"x\n{long}\ny", f"x\n{half}\n{other}", f"{half}\ny", "short"]
+    got = _by_id(drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].text for i in range(7)] == [*texts[:2], "", "x\ny", "x", *texts[5:]]
+
+
 def test_remove_repeats(odd_docs):
     texts = {i: (t or "").encode() for i, t in _texts_of(odd_docs).items() if i is not None}
     first = {}
