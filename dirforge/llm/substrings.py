@@ -12,10 +12,12 @@ work near the repeated parts:
 3. Where a key has several different pieces, the first copy of each goes to the
    key's task and all are put in suffix order. The nearest suffixes before and
    after one, in that order, that belong to smaller documents give its longest
-   earlier match, as a longest-previous-factor array does.
+   earlier match, as a longest-previous-factor array does. A common phrase can
+   give a key more different pieces than a task can hold. From ``MANY_PIECES``
+   on, the strings of a key are grouped by their own hash instead.
 
-Equal strings have equal keys, so nothing is missed. Digests of pieces have 128
-bits with the key, so different pieces don't meet.
+Equal strings have equal keys, so nothing is missed. Digests of pieces and
+strings have 128 bits with the key, so different ones don't meet.
 
 Defined results: null counts as an empty text. Rows without an id, and texts
 shorter than ``LENGTH`` bytes, are kept whole. Rows that share an id are one
@@ -38,6 +40,7 @@ from dirforge.workers import ensure_workers_can_import
 
 LENGTH = 50
 GRAM = 20
+MANY_PIECES = 10_000
 _KEY_BYTES = 6
 
 
@@ -206,6 +209,29 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, len(starts) - 1)] + LENGTH).tolist()))
 
 
+def _repeated_strings(pieces: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of the strings in ``pieces`` that an
+    earlier document has too, found without bringing a key's pieces together."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch.column(4)):
+                counts = np.diff(block.offsets) - LENGTH + 1
+                piece = np.repeat(np.arange(len(block)), counts)
+                within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+                places = block.offsets[piece] + within
+                hashes = block.span_hashes(block.prefix_hashes(), places, places + LENGTH)
+                own = batch.slice(block.first, len(block)).select([0, 1, 2]).take(pa.array(piece))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), pa.array(hashes.view(np.int64)), own.column(1),
+                     pa.array(own.column(2).to_numpy() + within)], ["key", "string", "doc_id", "start"])
+
+    strings = cut_lineage(pieces.mapInArrow(split, "key long, string long, doc_id long, start long"), "strings")
+    same = ["key", "string"]
+    firsts = strings.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return (strings.join(firsts.where(F.col("first") < F.col("last")), same).where(F.col("doc_id") > F.col("first"))
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: byte ranges (start, end) to remove, unmerged."""
     pieces = cut_lineage(_pieces(docs, _repeated_keys(docs), with_text=False), "pieces")
@@ -214,10 +240,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     later = (pieces.join(firsts.where(F.col("first") < F.col("last")), same)
              .where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end"))
 
-    several = firsts.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"))
-    several = firsts.join(several.where(F.col("low") < F.col("high")).select("key"), "key")
-    wanted = several.groupBy(F.col("first").alias("__id")).agg(
-        F.collect_set(F.shiftrightunsigned("key", 64 - 8 * _KEY_BYTES)).alias("keys"))
+    several = firsts.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("pieces"))
+    several = cut_lineage(several.where(F.col("low") < F.col("high")).select("key", "pieces"), "several-pieces")
+    many = several.where(F.col("pieces") >= MANY_PIECES)
+
+    def under(keys: DataFrame) -> DataFrame:
+        wanted = firsts.join(keys.select("key"), "key").groupBy(F.col("first").alias("__id")).agg(
+            F.collect_set(F.shiftrightunsigned("key", 64 - 8 * _KEY_BYTES)).alias("keys"))
+        return _pieces(docs, wanted, with_text=True)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, starts = table["doc_id"].to_numpy(), table["start"].to_pylist()
@@ -226,9 +256,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)], ["doc_id", "start", "end"])
 
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partly = (_pieces(docs, wanted, with_text=True).groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
+    partly = (under(several.where(F.col("pieces") < MANY_PIECES)).groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
               .applyInArrow(compare, "doc_id long, start long, end long"))
     ranges = cut_lineage(later, "later-pieces").unionByName(cut_lineage(partly, "partly-covered"))
+    if not many.isEmpty():
+        ranges = ranges.unionByName(cut_lineage(_repeated_strings(under(many)), "frequent-keys"))
     return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

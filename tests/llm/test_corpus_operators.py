@@ -86,7 +86,9 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert [got[i].text for i in range(7)] == [*texts[:2], "", "x\ny", "x", *texts[5:]]
 
 
-def test_remove_repeats(odd_docs):
+@pytest.mark.parametrize("many", [2, substrings.MANY_PIECES])
+def test_remove_repeats(odd_docs, monkeypatch, many):
+    monkeypatch.setattr(substrings, "MANY_PIECES", many)
     texts = {i: (t or "").encode() for i, t in _texts_of(odd_docs).items() if i is not None}
     first = {}
     for i in sorted(texts):
