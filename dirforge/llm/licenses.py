@@ -47,6 +47,7 @@ NOTICES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("proprietary", "All rights reserved."),
 ]
 GRAM = 3
 #: Diagonals at most this many words apart are one span.

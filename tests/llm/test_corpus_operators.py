@@ -147,6 +147,12 @@ def test_license_labels(odd_docs):
     assert {i for i, r in got.items() if r.labels} == {11, 12} and got[0].n_words == 0
 
 
+def test_reserved_rights_have_a_label(spark):
+    rows = [(1, "a b\nAll rights reserved.\nc"), (2, "all rights are reserved")]
+    got = _by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert (got[1].labels, got[1].score, got[2].labels) == ("proprietary", 1.0, "")
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
