@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirforge.llm.bpe import encoding_digests
+from dirforge.llm.fill_in_middle import fill_in_middle, original_text
 from dirforge.llm.jaccard import similar_documents
 from dirforge.llm.language_id import identify_languages, train_languages
 from dirforge.llm.licenses import scan_licenses
@@ -81,5 +82,13 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
     return scan_licenses(_table(spark, tables, "documents"))
 
 
+def middle_prompts(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents rearranged for filling in a middle, and restored, as digests."""
+    arranged = fill_in_middle(_table(spark, tables, "documents").select("doc_id", "text"))
+    return arranged.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(original_text("text", "form"), 256).alias("restored_sha256"))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
