@@ -20,6 +20,8 @@ from dirforge.llm.neighbour_graph import nearest_neighbours
 from dirforge.llm.quality import judge_quality, train_quality
 from dirforge.llm.substrings import remove_repeats
 from dirforge.llm.token_counts import count_tokens
+from dirforge.llm.token_files import read_token_files, token_checksums, write_token_files
+from dirforge.session import run_folder
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -90,5 +92,12 @@ def middle_prompts(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("text", 256).alias("output_sha256"), F.sha2(original_text("text", "form"), 256).alias("restored_sha256"))
 
 
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of each document in written token files."""
+    folder = run_folder(spark, "token-files")
+    write_token_files(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), folder)
+    return token_checksums(read_token_files(spark, folder))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
