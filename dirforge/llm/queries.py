@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirforge.llm.bpe import encoding_digests
+from dirforge.llm.collocations import collocations
 from dirforge.llm.fill_in_middle import fill_in_middle, original_text
 from dirforge.llm.jaccard import similar_documents
 from dirforge.llm.language_id import identify_languages, train_languages
@@ -99,5 +100,10 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return token_checksums(read_token_files(spark, folder))
 
 
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that hold together most."""
+    return collocations(_table(spark, tables, "documents"))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
