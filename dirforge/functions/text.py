@@ -65,7 +65,3 @@ def ordered_concat(arr: Column | str, sep: str) -> Column:
 def stripped_join(arr: Column | str, sep: str) -> Column:
     """Strip every node, drop blanks and join; null when nothing is left."""
     return ordered_concat(strip_candidates(arr), sep)
-
-
-def nullif_empty(c: Column) -> Column:
-    return F.when(c != "", c)

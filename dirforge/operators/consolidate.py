@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dirforge.config import (ADDRESS_ALIASES, FEED_FIELDS, MASTER_FIELDS, NAME_ALIASES,
+from dirforge.config import (ADDRESS_ALIASES, MASTER_FIELDS, NAME_ALIASES,
                              PHONE_ALIASES, WEBSITE_ALIASES)
 from dirforge.functions.clean import phone_digits, url_dedupe_key
 from dirforge.functions.text import strip
@@ -130,7 +130,3 @@ def run_counts(raw: DataFrame, master: DataFrame, source_col: str = "source") ->
     kept = master.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("master").alias("stage"), F.lit(None).cast("string").alias("source"), "n")
     return loaded.unionByName(kept)
-
-
-def feed_schema_fields() -> list[str]:
-    return list(FEED_FIELDS)

@@ -4,16 +4,18 @@ This runs inside Python workers, one page at a time. It follows the HTML5
 tree-building rules that change which element a text node belongs to: void
 elements, paragraphs and list items closed by the tags that imply their end,
 end tags ignored when nothing matching is in scope, the head/body split, and
-unclosed links re-opened after the element that ended them (as browsers do).
+unclosed links and text styles re-opened after the element that ended them (as
+browsers do). A tag that the page ends in is dropped.
 Entities are decoded; comments are dropped; script and style bodies are text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from html import unescape
 from html.parser import HTMLParser
-from urllib.parse import urljoin
+from urllib.parse import urldefrag, urljoin
 
 from dirforge.sources.feed_json import whole_characters
 
@@ -46,10 +48,15 @@ SPECIAL = frozenset(
 _SCOPE_BOUNDS: dict = {}
 # Special elements that a new list item looks past for an open item.
 LIST_ITEM_PASS = frozenset(("address", "div", "p"))
-# Start tags before which unclosed links are not re-opened.
+# Elements that only style text. They and links are re-opened while unclosed.
+STYLES = frozenset("b big code em font i nobr s small strike strong tt u".split())
+# Of one kind of element, only the latest unclosed ones are re-opened.
+MOST_REOPENED = 3
+# Start tags before which unclosed elements are not re-opened.
 NO_REOPEN = CLOSES_P | HEAD_ONLY | frozenset(
     "html head body frameset table caption colgroup col tbody thead tfoot tr td th".split())
 HTML_SPACE = " \t\n\f\r"
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 # Head elements whose content is text that belongs to the head, not the body.
 RAW_HEAD = frozenset("noframes script style template title".split())
 
@@ -120,7 +127,7 @@ class PageParser(HTMLParser):
         self.counts = {"p": 0, "statement": 0, "tile": 0, "addr": 0, "results": 0,
                        "head_raw": 0}
         self.head_seen = False
-        self.reopen: list[_Node] = []   # unclosed links to re-open (formatting list)
+        self.reopen: list[_Node] = []   # unclosed links and styles to re-open
         self.anchors: list[dict] = []
         self.name_nodes: list[_Text] = []
         self.statement_nodes: list[_Text] = []
@@ -271,8 +278,12 @@ class PageParser(HTMLParser):
         if self._in_scope(("p",), BUTTON_SCOPE):
             self._pop_until(("p",))
 
-    def _close_link(self, link: _Node):
-        """End an open link: pop to it, or unlink it when blocks lie above it."""
+    def _close_latest(self, tag: str):
+        """End the latest unclosed link or style of that tag: pop to it, or
+        unlink it when blocks lie above it."""
+        link = next((n for n in reversed(self.reopen) if n.tag == tag), None)
+        if link is None:
+            return
         self.reopen = [n for n in self.reopen if n is not link]
         if not link.open:
             return
@@ -281,14 +292,11 @@ class PageParser(HTMLParser):
         else:
             self._pop_to(link)
 
-    def _reopen_links(self):
-        """Re-open links that an unrelated end tag closed (cloned, as browsers do)."""
-        if not self.reopen:
-            return
+    def _reopen_unclosed(self):
+        """Re-open what an unrelated end tag closed (cloned, as browsers do)."""
         for i, node in enumerate(self.reopen):
             if not node.open:
-                clone = self._push("a", node.attrs)
-                self.reopen[i] = clone
+                self.reopen[i] = self._push(node.tag, node.attrs)
 
     def _start_body(self):
         self.mode = "body"
@@ -374,13 +382,14 @@ class PageParser(HTMLParser):
             if tag in HEADINGS and top is not None and top.tag in HEADINGS:
                 self._pop()
         if tag == "a":
-            for node in reversed(self.reopen):
-                self._close_link(node)
-                break
+            self._close_latest("a")
         if tag not in NO_REOPEN:
-            self._reopen_links()
+            self._reopen_unclosed()
         node = self._push(tag, attrs)
-        if tag == "a":
+        if tag == "a" or tag in STYLES:
+            same = [n for n in self.reopen if n.tag == tag]
+            if len(same) == MOST_REOPENED:
+                self.reopen.remove(same[0])
             self.reopen.append(node)
 
     def handle_startendtag(self, tag, attrs):
@@ -402,7 +411,7 @@ class PageParser(HTMLParser):
         if tag in ("body", "html"):
             return
         if tag == "br":
-            self._reopen_links()
+            self._reopen_unclosed()
             self._push("br", {})
             return
         if tag == "p":
@@ -421,10 +430,9 @@ class PageParser(HTMLParser):
             if self._in_scope(HEADINGS):
                 self._pop_until(HEADINGS)
             return
-        if tag == "a":
-            for node in reversed(self.reopen):
-                self._close_link(node)
-                return
+        if tag == "a" or tag in STYLES and any(n.tag == tag for n in self.reopen):
+            self._close_latest(tag)
+            return
         nodes = self.open_tag.get(tag)
         if nodes and nodes[-1].order > self._top_order_except(self.open_special, (tag,)):
             self._pop_to(nodes[-1])
@@ -445,10 +453,23 @@ class PageParser(HTMLParser):
             self._start_body()
             data = stripped
         if self.mode == "body" and self.counts["head_raw"] == 0 and self.open_text is None:
-            self._reopen_links()
+            self._reopen_unclosed()
         self._add_text(data)
 
-    def finish(self):
+    def read(self, page: str):
+        """Parse a whole page.
+
+        What follows the last ``>`` holds no whole tag. It is text up to where
+        a tag begins, and all of it within a script or the like.
+        """
+        end = page.rfind(">") + 1
+        self.feed(page[:end])
+        rest, self.rawdata = self.rawdata + page[end:], ""
+        if self.cdata_elem is None:
+            begun = TAG_START.search(rest)
+            self.handle_data(unescape(rest[: begun.start()] if begun else rest))
+        else:
+            self.handle_data(rest)
         self.close()
         while self._top() is not None:
             self._pop()
@@ -491,8 +512,10 @@ def absolute_url(page_url: str | None, href: str | None) -> str | None:
     such as a placeholder ``http://[your-site]/``."""
     if href is None:
         return None
+    href = href.strip(HTML_SPACE)
     try:
-        return urljoin(page_url or "", href.strip(HTML_SPACE))
+        # An empty link leads to its page, without the fragment.
+        return urljoin(page_url or "", href) if href else urldefrag(page_url or "").url
     except ValueError:
         return None
 
@@ -504,8 +527,7 @@ def _values(nodes) -> list[str]:
 def page_features(html: str, url: str | None, markers: dict) -> dict:
     """Reduce one page to anchors, text-node lists, lists and JSON-LD contacts."""
     parser = PageParser(markers)
-    parser.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    parser.finish()
+    parser.read(html.replace("\r\n", "\n").replace("\r", "\n"))
     anchors = []
     for a in parser.anchors:
         href = a["href"]

@@ -70,9 +70,10 @@ def feed_rows(parsed: DataFrame) -> DataFrame:
 def warn_skipped_files(parsed: DataFrame) -> int:
     """Log one warning per skipped file, naming it; returns how many.
 
-    Only names and reasons reach the driver, streamed a partition at a time.
+    Sorting brings the few names and reasons from all partitions into as few as
+    they fill, which then stream to the driver one at a time.
     """
-    skipped = parsed.where(F.col("status") != OK).select("file_name", "status")
+    skipped = parsed.where(F.col("status") != OK).select("file_name", "status").orderBy("file_name")
     n = 0
     for row in skipped.toLocalIterator():
         log.warning("skipped feed file %s: %s", row.file_name, row.status)

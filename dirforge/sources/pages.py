@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.functions.urls import url_key
@@ -20,15 +20,8 @@ def usable_pages(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(is_success() & F.col("html").isNotNull())
 
 
-def scan_pages(snapshot: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Successful fetches (2xx), every column copied, repeats kept.
-
-    With an ``observation``, the number of failed fetches is counted during the
-    same pass as ``failed_fetches``.
-    """
-    if observation is not None:
-        snapshot = snapshot.observe(
-            observation, F.count(F.when(~is_success(), 1)).alias("failed_fetches"))
+def scan_pages(snapshot: DataFrame) -> DataFrame:
+    """Successful fetches (2xx), every column copied, repeats kept."""
     return snapshot.where(is_success()).select(*SNAPSHOT_COLUMNS)
 
 

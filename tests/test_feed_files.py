@@ -62,6 +62,19 @@ def test_master_list_from_files_writes_nothing_for_no_records(spark, tmp_path):
     assert not os.path.exists(out)
 
 
+def test_skipped_files_are_named_in_a_few_jobs(spark, caplog):
+    files = spark.createDataFrame([(f"{i:03}.json", "s", "[]" if i % 2 else "{") for i in range(100)],
+                                  "file_name string, source string, body string").repartition(20)
+    parsed = feeds.parse_feed_files(files).cache()
+    parsed.count()
+    spark.sparkContext.setJobGroup("skipped", "skipped")
+    with caplog.at_level(logging.WARNING, logger="dirforge.feeds"):
+        assert feeds.warn_skipped_files(parsed) == 50
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("skipped")) <= 4
+    assert [r.getMessage().split(":")[0] for r in caplog.records] == [f"skipped feed file {i:03}.json" for i in range(0, 100, 2)]
+
+
 def test_written_master_list_reads_back_as_a_feed(spark, data_root, tmp_path, caplog):
     from collections import Counter
     from dirforge.operators.consolidate import master_list
