@@ -23,7 +23,10 @@ from dirforge.operators import extract as X
 from dirforge.operators import history as HI
 from dirforge.operators.clean import clean_providers as clean_flow
 from dirforge.operators.clean import export_projection, split_address as split_flow
+from dirforge.operators.duplicates import master_duplicates as duplicate_groups
 from dirforge.operators.features import page_features as parse_pages
+from dirforge.operators.matches import provider_matches as probable_matches
+from dirforge.operators.trust import trusted_contacts as choose_contacts
 from dirforge.plans import flows
 from dirforge.session import run_folder
 from dirforge.sources import feeds, pages
@@ -202,6 +205,38 @@ def master_list_sources(spark: SparkSession, base: str) -> DataFrame:
     return CO.master_list_sources(_t(spark, base, "feed_records"))
 
 
+def master_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Providers that the master list holds more than once, in groups."""
+    return duplicate_groups(_t(spark, base, "feed_records"), flows.FEED_ORDER)
+
+
+def provider_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of master-list providers that are probably one, with the chance."""
+    return probable_matches(_t(spark, base, "feed_records"), flows.FEED_ORDER)
+
+
+def trusted_contacts(spark: SparkSession, base: str, weights_out: str | None = None) -> DataFrame:
+    """Each master-list provider's phone and email as the best sources have them.
+
+    The sources' final weights are written to the new JSON Lines folder
+    ``weights_out`` (under the scratch folder by default), whose place is logged.
+    """
+    contacts, weights = choose_contacts(_t(spark, base, "feed_records"), flows.FEED_ORDER)
+    out = weights_out or run_folder(spark, "source-weights")
+    _weight_rows(spark, weights).write.json(out)
+    log.info("weights of %d sources: %s", len(weights), out)
+    return contacts
+
+
+def source_weights(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feed source's phones and emails can be trusted, from 0 to 1000."""
+    return _weight_rows(spark, choose_contacts(_t(spark, base, "feed_records"), flows.FEED_ORDER)[1])
+
+
+def _weight_rows(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(sorted(weights.items()), "source string, weight long")
+
+
 def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the readable stored feed files; skipped files are warned about."""
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
