@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dirforge.config import CrawlConfig, PageMarkers, PROVIDER_FIELDS
-from dirforge.operators import crawl, extract
+from dirforge.operators import crawl, extract, link_rank
 from dirforge.operators.clean import clean_providers
 from dirforge.operators.consolidate import master_list, union_feeds
 from dirforge.operators.features import page_features
@@ -102,11 +102,12 @@ def crawl_run_counts(seeds: DataFrame, snapshot: DataFrame, tag_terms: Column,
 
 def crawl_requests(seeds: DataFrame, snapshot: DataFrame, about_terms: Column,
                    config: CrawlConfig = CrawlConfig(),
-                   markers: PageMarkers = PageMarkers()) -> DataFrame:
+                   markers: PageMarkers = PageMarkers(),
+                   features: DataFrame | None = None, latest: DataFrame | None = None) -> DataFrame:
     """Request keys that each seed's crawl asks for, by stage: listing, profile,
     site or about page."""
-    features = shared_features(snapshot, markers)
-    latest = shared_latest(features)
+    features = features if features is not None else shared_features(snapshot, markers)
+    latest = latest if latest is not None else shared_latest(features)
     starts = seed_urls(seeds, config.listing_base)
     next_links = extract.next_page_link(features, markers)
     redirects = extract.profile_pages_extract(features, markers, config, only_profiles=False)
@@ -116,6 +117,18 @@ def crawl_requests(seeds: DataFrame, snapshot: DataFrame, about_terms: Column,
         lambda ids: extract.about_link(features.join(ids, "page_id", "left_semi"), about_terms))
 
 
+def crawl_priority(seeds: DataFrame, snapshot: DataFrame, about_terms: Column,
+                   config: CrawlConfig = CrawlConfig(),
+                   markers: PageMarkers = PageMarkers()) -> DataFrame:
+    """The crawl's open addresses with their importance in the link graph."""
+    features = shared_features(snapshot, markers)
+    latest = shared_latest(features)
+    requests = crawl_requests(seeds, snapshot, about_terms, config, markers, features, latest)
+    frontier = cut_lineage(crawl.frontier(requests, snapshot), "frontier")
+    graph = link_rank.page_graph(latest, extract.page_links(features), extract.website_key(features, markers, config))
+    return link_rank.crawl_priority(frontier, latest, graph)
+
+
 def provider_feed(providers: DataFrame, order_col: str | None = None) -> DataFrame:
     """Provider records as one consolidation feed (``website_link`` is an alias)."""
     cols = [c for c in ("name", "phone", "website_link", "address", "city", "email",

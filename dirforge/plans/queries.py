@@ -499,6 +499,12 @@ def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
     return CR.frontier(_requests(spark, base), _t(spark, base, "snapshot"))
 
 
+def crawl_priority(spark: SparkSession, base: str) -> DataFrame:
+    """The crawl frontier with each address's importance in the link graph."""
+    return flows.crawl_priority(_t(spark, base, "seeds"), _t(spark, base, "snapshot"),
+                                _terms(spark, base, "about"), CONFIG, MARKERS)
+
+
 def _requests(spark: SparkSession, base: str) -> DataFrame:
     return flows.crawl_requests(_t(spark, base, "seeds"), _t(spark, base, "snapshot"),
                                 _terms(spark, base, "about"), CONFIG, MARKERS)
