@@ -72,7 +72,7 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def substring_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without byte strings of earlier ones."""
-    return remove_repeats(_table(spark, tables, "documents")).drop("kept")
+    return remove_repeats(_table(spark, tables, "documents"), with_text=False)
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,23 +5,24 @@ smaller id is removed, wherever it stands; overlaps count. Three steps keep the
 work near the repeated parts:
 
 1. Each such string is keyed by the least hash among the short grams within it.
-   Neighbouring strings mostly share a key, so a text has few. Keys that only
-   one document has can't repeat and end here.
-2. For the others, the pieces of text under the key are compared by a digest.
-   Of equal pieces, all but the first document's are covered.
-3. Where a key has several different pieces, the first copy of each goes to the
-   key's task and all are put in suffix order. The nearest suffixes before and
-   after one, in that order, that belong to smaller documents give its longest
-   earlier match, as a longest-previous-factor array does. A common phrase can
-   give a key more different pieces than a task can hold. From ``MANY_PIECES``
-   on, the strings of a key are grouped by their own hash instead.
-
-Equal strings have equal keys, so nothing is missed. Digests of pieces and
-strings have 128 bits with the key, so different ones don't meet.
+   Neighbouring strings mostly share a key and form one piece of text. Equal
+   pieces meet under their key, and all but the first document's are covered.
+2. Under keys with several different pieces, strings may repeat within them. The
+   first copy of each piece goes to the key's group. A key with more pieces than
+   a group should hold is dealt to several groups, string by string, by a hash of
+   the whole string, so that equal strings still meet.
+3. All suffixes of a group's pieces are put in order. The nearest ones before and
+   after a suffix, in that order, that belong to smaller documents give its
+   longest earlier match: the longest-previous-factor array. Where it reaches
+   ``LENGTH`` bytes, the string is covered.
+
+Equal strings have equal keys, so nothing is missed. Keys and digests of pieces
+have more than 96 bits together, so different ones don't meet.
 
 Defined results: null counts as an empty text. Rows without an id, and texts
-shorter than ``LENGTH`` bytes, are kept whole. Rows that share an id are one
-document and never repeat each other.
+shorter than ``LENGTH`` bytes, are kept whole. Repeated rows are one document and
+never repeat each other. Rows that share an id but not their text are kept whole,
+and nothing is held against them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,17 @@ from dirforge.workers import ensure_workers_can_import
 
 LENGTH = 50
 GRAM = 20
-MANY_PIECES = 10_000
-_KEY_BYTES = 6
+#: Strings that share a key and follow each other in a text, at most.
+PIECE = LENGTH - GRAM + 1
+#: Different pieces of one key that are compared in one group.
+GROUP_PIECES = 5000
+#: Bytes whose suffixes are put in order at a time, and what a group holds of a
+#: key that is dealt to several.
+SLICE_BYTES = 1 << 19
+_CODE_BYTES = 6
 
 
-def string_keys(block: ta.TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_pieces(block: ta.TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts that share a key: first start, end, and the key."""
     data = block.data
     count = len(data) - LENGTH + 1
@@ -57,7 +65,7 @@ def string_keys(block: ta.TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
     least ^= least >> np.uint64(29)
     least += eight[GRAM - 8 : GRAM - 8 + grams] * np.uint64(0x165667B19E3779F9)
     least = ta.mix(least)
-    width, span = LENGTH - GRAM + 1, 1
+    width, span = PIECE, 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -71,89 +79,135 @@ def string_keys(block: ta.TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray
     inside = (owner >= 0) & (starts < text_ends[np.maximum(owner, 0)]) if len(text_starts) else np.zeros(len(starts), bool)
     starts, owner = starts[inside], owner[inside]
     ends = np.minimum(np.append(starts[1:], count), text_ends[owner]) if len(starts) else starts
-    return starts, ends, least[starts]
+    # Only repetitive text keeps its key for longer; there it is cut.
+    parts = -(-(ends - starts) // PIECE)
+    starts, ends = np.repeat(starts, parts), np.repeat(ends, parts)
+    starts = starts + PIECE * (np.arange(len(starts)) - np.repeat(np.cumsum(parts) - parts, parts))
+    return starts, np.minimum(ends, starts + PIECE), least[starts]
 
 
-def _repeated_keys(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``keys``: those of a document that others have too."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _short(values: np.ndarray) -> np.ndarray:
+    """The upper bytes of 64-bit values, as rows of bytes."""
+    return (values >> np.uint64(64 - 8 * _CODE_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+
+
+def _marks(starts: np.ndarray, strings: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Pieces as one number each: where they start in their text, how many
+    strings they hold, and among how many groups these are dealt. No group means
+    that the piece is covered."""
+    return starts << 32 | strings << 26 | groups
+
+
+def _mark_pieces(docs: DataFrame) -> DataFrame:
+    """``id`` and ``marks`` of documents with pieces that repeat or may do so."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["bucket", "ids", "places", "codes"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                starts, _, keys = string_keys(block)
+                starts, ends, keys = text_pieces(block)
+                digests = block.span_hashes(block.prefix_hashes(), starts, ends + LENGTH - 1)
                 text = np.searchsorted(block.offsets, starts, side="right") - 1
-                order = np.lexsort((keys, text))
-                keys, text = keys[order], text[order]
-                new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])) if len(keys) else np.empty(0, bool)
-                keys, text = keys[new], text[new]
-                place = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(place, kind="stable")
-                keys, text, place = keys[order], text[order], place[order]
-                ids = batch.column(0).slice(block.first, len(block)).to_numpy(zero_copy_only=False)
-                kinds, first = np.unique(place, return_index=True)
-                cuts = [*first.tolist(), len(place)]
-                short = (keys >> np.uint64(64 - 8 * _KEY_BYTES)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-                owners, counts = [], []
-                for a, b in zip(cuts[:-1], cuts[1:]):
-                    own, n = np.unique(text[a:b], return_counts=True)
-                    owners.append(ids[own].astype(np.int64))
-                    counts.append(n.astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(kinds, pa.int32()), pa.array(owners, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32())),
-                     pa.array([short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                    ["bucket", "ids", "counts", "keys"])
+                ids = batch.column(0).slice(block.first, len(block)).to_numpy(zero_copy_only=False)[text].astype(np.int64)
+                places = _marks(starts - block.offsets[text], ends - starts, 0)
+                bucket = (keys % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((ids, digests, keys, bucket))
+                ids, places, keys, digests, bucket = (x[order] for x in (ids, places, keys, digests, bucket))
+                # Copies within the block are settled here, so that a passage of
+                # very many documents is sent once for each block only.
+                first = np.append(True, (keys[1:] != keys[:-1]) | (digests[1:] != digests[:-1]))[: len(keys)]
+                covered = ids > ids[np.flatnonzero(first)][np.cumsum(first) - 1] if len(ids) else first
+                codes = np.hstack((_short(keys), _short(digests)))
+                rows = [(-1 - int(digests.sum() % np.uint64(buckets)), ids[covered], places[covered], b"")] if covered.any() else []
+                ids, places, codes, bucket = (x[~covered] for x in (ids, places, codes, bucket))
+                kinds, begin = np.unique(bucket, return_index=True)
+                cuts = [*begin.tolist(), len(bucket)]
+                rows += [(kind, ids[a:b], places[a:b], codes[a:b].tobytes()) for kind, a, b in zip(kinds.tolist(), cuts[:-1], cuts[1:])]
+                types = [pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)], names)
 
     def match(table: pa.Table) -> pa.Table:
-        ids = np.repeat(pa.concat_arrays([c.flatten() for c in table["ids"].chunks]).to_numpy(),
-                        pa.concat_arrays([c.flatten() for c in table["counts"].chunks]).to_numpy())
-        short = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint8).reshape(-1, _KEY_BYTES)
-        keys = np.pad(short, ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
-        order = np.lexsort((ids, keys))
-        ids, keys = ids[order], keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        last = np.append(first[1:], len(keys)) - 1
-        shared = np.repeat(ids[first] < ids[last], last - first + 1)
-        ids, keys = ids[shared], keys[shared]
+        ids, marks = (pa.concat_arrays([c.flatten() for c in table[name].chunks]).to_numpy() for name in ("ids", "places"))
+        codes = np.frombuffer(b"".join(table["codes"].to_pylist()), dtype=np.uint8).reshape(-1, 2 * _CODE_BYTES)
+        if len(codes):
+            keys, digests = (np.pad(half, ((0, 0), (0, 8 - _CODE_BYTES))).view("<u8").ravel() for half in np.hsplit(codes, 2))
+            order = np.lexsort((ids, digests, keys))
+            ids, marks, keys, digests = ids[order], marks[order], keys[order], digests[order]
+            new_key = np.append(True, keys[1:] != keys[:-1])
+            new_piece = new_key | np.append(True, digests[1:] != digests[:-1])
+            owner = ids[new_piece][np.cumsum(new_piece) - 1]
+            # A key's pieces are compared if more than one document has the first
+            # copy of any.
+            at, number = np.flatnonzero(new_key), np.cumsum(new_key) - 1
+            several = np.minimum.reduceat(owner, at) < np.maximum.reduceat(owner, at)
+            pieces = np.add.reduceat(new_piece.astype(np.int64), at)
+            groups = np.where(pieces > GROUP_PIECES, 1 + pieces * PIECE * LENGTH // SLICE_BYTES, 1)
+            groups = np.where(several, groups, 0)[number]
+            covered = ids > owner
+            keep = covered | (groups > 0)
+            ids, marks = ids[keep], (marks | np.where(covered, 0, groups))[keep]
         order = np.argsort(ids, kind="stable")
-        ids, keys = ids[order], keys[order]
+        ids, marks = ids[order], marks[order]
         owners, first = np.unique(ids, return_index=True)
-        return pa.table({"doc_id": pa.array(owners, pa.int64()), "keys": pa.array(
-            np.split(keys.astype(np.int64), first[1:]) if len(ids) else [], pa.list_(pa.int64()))})
+        bounds = pa.array(np.append(first, len(ids)).astype(np.int32))
+        return pa.table({"id": pa.array(owners, pa.int64()), "marks": pa.ListArray.from_arrays(bounds, pa.array(marks, pa.int64()))})
 
     sent = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(
-        send, "bucket int, ids array<long>, counts array<int>, keys binary")
-    return (sent.groupBy("bucket").applyInArrow(match, "doc_id long, keys array<long>")
-            .groupBy(F.col("doc_id").alias("__id")).agg(F.flatten(F.collect_list("keys")).alias("keys")))
+        send, "bucket int, ids array<long>, places array<long>, codes binary")
+    return (sent.groupBy("bucket").applyInArrow(match, "id long, marks array<long>")
+            .groupBy("id").agg(F.flatten(F.collect_list("marks")).alias("marks")))
 
 
-def _pieces(docs: DataFrame, keys: DataFrame, with_text: bool) -> DataFrame:
-    """Text under the given keys of each document: ``key, doc_id, start, end``
-    and its ``digest``, or the ``piece`` itself."""
+def _open_pieces(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``group, doc_id, start`` and bytes of the pieces that are to be compared."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
-                starts, ends, found = string_keys(block)
-                short = found >> np.uint64(64 - 8 * _KEY_BYTES)
-                bounds, wanted = np.searchsorted(starts, block.offsets), batch.column(2).slice(block.first, len(block))
-                chosen = [np.flatnonzero(np.isin(short[a:b], wanted[i].values.to_numpy().astype(np.uint64))) + a
-                          for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-                at = np.concatenate(chosen) if chosen else np.empty(0, np.int64)
-                starts, ends, found = starts[at], ends[at] + LENGTH - 1, found[at]
-                text = np.searchsorted(block.offsets, starts, side="right") - 1
-                if with_text:
-                    data = block.data.tobytes()
-                    last = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-                else:
-                    last = pa.array(block.span_hashes(block.prefix_hashes(), starts, ends).view(np.int64))
+                own = batch.slice(block.first, len(block))
+                marks, bounds = own.column(2).flatten().to_numpy(), np.append(0, np.cumsum(own.column(2).value_lengths().to_numpy()))
+                text = ta.owners(bounds)
+                starts, strings, groups = block.offsets[text] + (marks >> 32), marks >> 26 & 63, marks & (1 << 26) - 1
+                every, _, keys = text_pieces(block)
+                keys = keys[np.searchsorted(every, starts)]
+                lengths = strings + LENGTH - 1
+                # Of a key with several groups, each string goes to its own.
+                parts = np.where(groups > 1, strings, 1)
+                text, starts, keys, groups, dealt = (np.repeat(x, parts) for x in (text, starts, keys, groups, groups > 1))
+                starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(parts) - parts, parts)
+                ends = starts + np.where(dealt, LENGTH, np.repeat(lengths, parts))
+                hashes = block.span_hashes(block.prefix_hashes(), starts, ends)
+                keys = np.where(dealt, ta.mix(keys + hashes % np.maximum(groups, 1).astype(np.uint64)), keys)
+                data = block.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), batch.column(0).take(pa.array(text + block.first)),
-                     pa.array((starts - block.offsets[text]).astype(np.int64)),
-                     pa.array((ends - block.offsets[text]).astype(np.int64)), last], names)
+                    [pa.array(keys.view(np.int64)), own.column(0).take(pa.array(text)), pa.array(starts - block.offsets[text]),
+                     pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())],
+                    ["group", "doc_id", "start", "piece"])
+
+    wanted = marks.select("id", F.filter("marks", lambda m: m.bitwiseAND(F.lit((1 << 26) - 1)) > 0).alias("marks")).where(F.size("marks") > 0)
+    rows = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "marks")
+    return rows.mapInArrow(cut, "group long, doc_id long, start long, piece binary")
+
 
-    names = ["key", "doc_id", "start", "end", "piece" if with_text else "digest"]
-    rows = docs.select("doc_id", "text").join(keys, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "keys")
-    return rows.mapInArrow(cut, "key long, doc_id long, start long, end long, " + ("piece binary" if with_text else "digest long"))
+def suffix_ranks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All suffixes of ``data`` in order of their first ``LENGTH`` bytes, and
+    the rank of each, which is equal where these bytes are.
+
+    The order of the first bytes is refined by that of what follows them, which
+    is known too, so their number doubles with each sort.
+    """
+    padded = np.concatenate((data, np.zeros(LENGTH, dtype=np.uint8)))
+    known = 8
+    value = np.ndarray(len(data), dtype=">u8", buffer=padded.tobytes(), strides=(1,)).astype(np.uint64)
+    while True:
+        order = np.argsort(value)
+        ranks = np.empty(len(data), dtype=np.uint64)
+        ranks[order] = np.cumsum(np.append(False, value[order][1:] != value[order][:-1])[: len(data)])
+        if known == LENGTH:
+            return order, ranks.astype(np.int64)
+        step = min(known, LENGTH - known)
+        value = ranks << np.uint64(32) | np.append(ranks[step:] + np.uint64(1), np.zeros(min(step, len(data)), dtype=np.uint64))[: len(data)]
+        known += step
 
 
 def longest_earlier(owners: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -178,27 +232,16 @@ def longest_earlier(owners: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 def covered_strings(owners: np.ndarray, pieces: list[bytes]) -> list[np.ndarray]:
     """For each piece, the string starts in it that a smaller owner has too."""
-    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-    counts = lengths - LENGTH + 1
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    starts = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    places = np.repeat(np.cumsum(lengths) - lengths, counts) + starts
-    # Strings whose hash is unique here have no match; only the rest are sorted.
-    block = ta.TextBlock(0, data, np.array([0, len(data)]))
-    hashes = block.span_hashes(block.prefix_hashes(), places, places + LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    same = hashes[order][1:] == hashes[order][:-1]
-    on = np.sort(order[np.append(same, False) | np.append(False, same)])
-    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[places[on]] if len(on) else np.empty((0, LENGTH), np.uint8)
-    words = np.pad(strings, ((0, 0), (0, -LENGTH % 8))).view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
-    strings, on = strings[order], on[order]
-    differ = strings[1:] != strings[:-1]
-    common = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), LENGTH))
-    hit = on[longest_earlier(owners[piece[on]], common) >= LENGTH]
-    hit = np.sort(hit)
-    return np.split(starts[hit], np.searchsorted(piece[hit], np.arange(1, len(pieces))))
+    order, ranks = suffix_ranks(np.frombuffer(b"".join(pieces), dtype=np.uint8))
+    piece = np.repeat(np.arange(len(pieces)), lengths)
+    within = np.arange(len(piece)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    # Suffixes that leave their piece too soon are no strings of it.
+    order = order[within[order] <= lengths[piece[order]] - LENGTH]
+    # Shorter matches don't count, so they need not be told apart.
+    common = np.where(np.append(False, ranks[order][1:] == ranks[order][:-1])[: len(order)], LENGTH, 0)
+    hit = np.sort(order[longest_earlier(owners[piece[order]], common) >= LENGTH])
+    return np.split(within[hit], np.searchsorted(piece[hit], np.arange(1, len(pieces))))
 
 
 def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
@@ -209,67 +252,49 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, breaks + 1)].tolist(), (starts[np.append(breaks, len(starts) - 1)] + LENGTH).tolist()))
 
 
-def _repeated_strings(pieces: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of the strings in ``pieces`` that an
-    earlier document has too, found without bringing a key's pieces together."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in ta.blocks(batch.column(4)):
-                counts = np.diff(block.offsets) - LENGTH + 1
-                piece = np.repeat(np.arange(len(block)), counts)
-                within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-                places = block.offsets[piece] + within
-                hashes = block.span_hashes(block.prefix_hashes(), places, places + LENGTH)
-                own = batch.slice(block.first, len(block)).select([0, 1, 2]).take(pa.array(piece))
-                yield pa.RecordBatch.from_arrays(
-                    [own.column(0), pa.array(hashes.view(np.int64)), own.column(1),
-                     pa.array(own.column(2).to_numpy() + within)], ["key", "string", "doc_id", "start"])
-
-    strings = cut_lineage(pieces.mapInArrow(split, "key long, string long, doc_id long, start long"), "strings")
-    same = ["key", "string"]
-    firsts = strings.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return (strings.join(firsts.where(F.col("first") < F.col("last")), same).where(F.col("doc_id") > F.col("first"))
-            .select("doc_id", "start", (F.col("start") + LENGTH).alias("end")))
+def _compare(table: pa.Table) -> pa.Table:
+    """The spans of pieces that smaller documents have under the same group."""
+    table = table.sort_by("group")
+    groups, ids, starts = (table[name].to_numpy() for name in ("group", "doc_id", "start"))
+    pieces, found = table["piece"], []
+    ends = np.cumsum(pc.binary_length(pieces).to_numpy())
+    last = np.append(np.flatnonzero(groups[1:] != groups[:-1]) + 1, len(groups))
+    a = 0
+    while a < len(groups):
+        # As many whole groups as fill a slice, one at least.
+        fits = np.searchsorted(ends, (ends[a - 1] if a else 0) + SLICE_BYTES)
+        b = int(last[max(np.searchsorted(last, fits, side="right") - 1, np.searchsorted(last, a, side="right"))])
+        own = covered_strings(ids[a:b], pieces.slice(a, b - a).to_pylist())
+        found += [(i, first + x, first + y) for i, first, hit in zip(ids[a:b].tolist(), starts[a:b].tolist(), own) for x, y in _spans(hit)]
+        a = b
+    return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)], ["id", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans``: byte ranges (start, end) to remove, unmerged."""
-    pieces = cut_lineage(_pieces(docs, _repeated_keys(docs), with_text=False), "pieces")
-    same = ["key", "digest"]
-    firsts = cut_lineage(pieces.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "first-pieces")
-    later = (pieces.join(firsts.where(F.col("first") < F.col("last")), same)
-             .where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "end"))
-
-    several = firsts.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high"), F.count("*").alias("pieces"))
-    several = cut_lineage(several.where(F.col("low") < F.col("high")).select("key", "pieces"), "several-pieces")
-    many = several.where(F.col("pieces") >= MANY_PIECES)
-
-    def under(keys: DataFrame) -> DataFrame:
-        wanted = firsts.join(keys.select("key"), "key").groupBy(F.col("first").alias("__id")).agg(
-            F.collect_set(F.shiftrightunsigned("key", 64 - 8 * _KEY_BYTES)).alias("keys"))
-        return _pieces(docs, wanted, with_text=True)
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, starts = table["doc_id"].to_numpy(), table["start"].to_pylist()
-        found = [(i, first + a, first + b) for i, first, own in
-                 zip(ids.tolist(), starts, covered_strings(ids, table["piece"].to_pylist())) for a, b in _spans(own)]
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3)], ["doc_id", "start", "end"])
-
+    """``id`` and ``spans``: byte ranges (start, end) to remove, unmerged."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partly = (under(several.where(F.col("pieces") < MANY_PIECES)).groupBy(F.pmod("key", F.lit(buckets)).alias("bucket"))
-              .applyInArrow(compare, "doc_id long, start long, end long"))
-    ranges = cut_lineage(later, "later-pieces").unionByName(cut_lineage(partly, "partly-covered"))
-    if not many.isEmpty():
-        ranges = ranges.unionByName(cut_lineage(_repeated_strings(under(many)), "frequent-keys"))
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the remaining bytes
-    ``kept`` and their SHA-256 ``kept_sha256``, for each document."""
+    marks = cut_lineage(_mark_pieces(docs), "repeated-pieces")
+    partly = (_open_pieces(docs, marks).groupBy(F.pmod("group", F.lit(buckets)).alias("bucket"))
+              .applyInArrow(_compare, "id long, start long, end long"))
+    partly = cut_lineage(partly.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-strings")
+    whole = F.transform(F.filter("marks", lambda m: m.bitwiseAND(F.lit((1 << 26) - 1)) == 0), lambda m: F.struct(
+        F.shiftright(m, 32).alias("start"), (F.shiftright(m, 32) + F.shiftright(m, 26).bitwiseAND(F.lit(63)) + LENGTH - 1).alias("end")))
+    return (marks.select("id", whole.alias("spans")).where(F.size("spans") > 0).unionByName(partly)
+            .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+
+
+def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
+    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, the SHA-256 of what
+    remains, ``kept_sha256``, and ``with_text`` the remaining bytes ``kept``."""
     ensure_workers_can_import(docs.sparkSession)
-    spans = cut_lineage(repeated_spans(docs).withColumnRenamed("doc_id", "__id"), "repeat-spans")
-    schema = ta.schema_with(docs.select("doc_id"), "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    texts = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("one"), F.max(F.xxhash64("text")).alias("other"))
+    unclear = cut_lineage(texts.where("one < other").select("doc_id"), "unclear-ids")
+    clear = docs if unclear.isEmpty() else docs.join(unclear, "doc_id", "left_anti")
+    spans = cut_lineage(repeated_spans(clear), "repeat-spans")
+    added = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
+    schema = ta.schema_with(docs.select("doc_id"), added)
+
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()][: len(schema) - 1]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,9 +308,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         kept.append(text[end:a])
                         end = max(end, b)
                 kept = b"".join([*kept, text[end:]])
-                rows.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
-            kinds = [pa.int64()] * 3 + [pa.string(), pa.binary()]
+                rows.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept)[: len(kinds)])
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows), kinds)], schema.names)
 
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("__id"), "left")
+    return (docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "text", "spans").mapInArrow(remove, schema))

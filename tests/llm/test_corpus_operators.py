@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dirforge.llm import bpe, jaccard, language_id, licenses, mixture, neighbour_graph, quality, substrings, token_counts
+from dirforge.llm import bpe, jaccard, language_id, licenses, mixture, neighbour_graph, quality, token_counts
 from dirforge.llm.line_windows import drop_repeated_lines
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
@@ -86,21 +86,6 @@ def test_long_passages_of_one_or_two_lines_go(spark):
     assert [got[i].text for i in range(7)] == [*texts[:2], "", "x\ny", "x", *texts[5:]]
 
 
-@pytest.mark.parametrize("many", [2, substrings.MANY_PIECES])
-def test_remove_repeats(odd_docs, monkeypatch, many):
-    monkeypatch.setattr(substrings, "MANY_PIECES", many)
-    texts = {i: (t or "").encode() for i, t in _texts_of(odd_docs).items() if i is not None}
-    first = {}
-    for i in sorted(texts):
-        for k in range(len(texts[i]) - 49):
-            first.setdefault(texts[i][k : k + 50], i)
-    got = _by_id(substrings.remove_repeats(odd_docs))
-    for i, text in texts.items():
-        gone = {b for k in range(len(text) - 49) if first[text[k : k + 50]] < i for b in range(k, k + 50)}
-        assert bytes(got[i].kept) == bytes(x for k, x in enumerate(text) if k not in gone)
-        assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(b - 1 not in gone for b in gone))
-
-
 def test_mix_sources(odd_docs):
     rows = mixture.mix_sources(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.taken <= 2 * r.size for r in rows)
@@ -185,7 +170,7 @@ def test_nearest_neighbours(spark):
 def test_empty_tables(odd_docs):
     none, folder = odd_docs.limit(0), os.environ["TOKENIZER_DIR"]
     assert jaccard.similar_documents(none).count() == 0 and drop_repeated_lines(none).count() == 0
-    assert substrings.remove_repeats(none).count() == 0 and mixture.mix_sources(none).count() == 0
+    assert mixture.mix_sources(none).count() == 0
     assert licenses.scan_licenses(none).count() == 0
     assert bpe.encoding_digests(none, f"{folder}/byte_bpe_50k.json").count() == 0
     assert language_id.train_languages(none) is None
