@@ -21,11 +21,13 @@ from dirforge.operators import consolidate as CO
 from dirforge.operators import crawl as CR
 from dirforge.operators import extract as X
 from dirforge.operators import history as HI
+from dirforge.operators.agreement import feed_agreement as compare_feeds
 from dirforge.operators.clean import clean_providers as clean_flow
 from dirforge.operators.clean import export_projection, split_address as split_flow
 from dirforge.operators.duplicates import master_duplicates as duplicate_groups
 from dirforge.operators.features import page_features as parse_pages
 from dirforge.operators.matches import provider_matches as probable_matches
+from dirforge.operators.refetch import refetch_schedule as plan_refetches
 from dirforge.operators.trust import trusted_contacts as choose_contacts
 from dirforge.plans import flows
 from dirforge.session import run_folder
@@ -237,6 +239,11 @@ def _weight_rows(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(sorted(weights.items()), "source string, weight long")
 
 
+def feed_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """How far each feed source agrees with what the crawl knew at the time."""
+    return compare_feeds(_t(spark, base, "feed_records"), provider_history(spark, base))
+
+
 def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the readable stored feed files; skipped files are warned about."""
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
@@ -505,6 +512,11 @@ def crawl_priority(spark: SparkSession, base: str) -> DataFrame:
                                 _terms(spark, base, "about"), CONFIG, MARKERS)
 
 
+def refetch_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """How often each page changes, and when it is due for the next fetch."""
+    return plan_refetches(_t(spark, base, "fetch_log"))
+
+
 def _requests(spark: SparkSession, base: str) -> DataFrame:
     return flows.crawl_requests(_t(spark, base, "seeds"), _t(spark, base, "snapshot"),
                                 _terms(spark, base, "about"), CONFIG, MARKERS)
