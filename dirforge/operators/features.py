@@ -43,6 +43,8 @@ FEATURES_SCHEMA = T.StructType([
     T.StructField("last_address_line", _S),
     T.StructField("lists", T.ArrayType(LIST_TYPE)),
     T.StructField("body_nodes", _STRINGS),
+    # Positions in body_nodes, from 0, of what stands in scripts and styles.
+    T.StructField("code_nodes", T.ArrayType(T.IntegerType())),
     T.StructField("p_nodes", _STRINGS),
     T.StructField("json_ld", _S),
     T.StructField("ld_emails", _STRINGS),

@@ -125,7 +125,7 @@ class PageParser(HTMLParser):
         self.open_text: _Text | None = None
         self.open_text_refs: list = []
         self.counts = {"p": 0, "statement": 0, "tile": 0, "addr": 0, "results": 0,
-                       "head_raw": 0}
+                       "head_raw": 0, "code": 0}
         self.head_seen = False
         self.reopen: list[_Node] = []   # unclosed links and styles to re-open
         self.anchors: list[dict] = []
@@ -133,6 +133,7 @@ class PageParser(HTMLParser):
         self.statement_nodes: list[_Text] = []
         self.address_nodes: list[_Text] = []
         self.body_nodes: list[_Text] = []
+        self.code_nodes: list[int] = []     # which body nodes are scripts or styles
         self.p_nodes: list[_Text] = []
         self.lists: list[dict] = []
         self.last_lines: list[tuple[int, _Text | None]] = []
@@ -195,6 +196,8 @@ class PageParser(HTMLParser):
             self.json_ld_node = node
         if self.mode != "body" and tag in RAW_HEAD:
             flags.append("head_raw")
+        if tag in ("script", "style"):
+            flags.append("code")
         for f in flags:
             self.counts[f] += 1
         node.flags = tuple(flags)
@@ -311,6 +314,8 @@ class PageParser(HTMLParser):
         top = self._top()
         in_body = self.mode == "body" and self.counts["head_raw"] == 0
         if in_body:
+            if self.counts["code"]:
+                self.code_nodes.append(len(self.body_nodes))
             self.body_nodes.append(t)
         if top is not None:
             if top.tag == "h1" and self.m["profile_title"] in top.classes:
@@ -556,6 +561,7 @@ def page_features(html: str, url: str | None, markers: dict) -> dict:
         "lists": [{"heading": x["heading"], "nodes": _values(x["nodes"])}
                   for x in parser.lists],
         "body_nodes": _values(parser.body_nodes),
+        "code_nodes": parser.code_nodes,
         "p_nodes": _values(parser.p_nodes),
         "json_ld": json_text,
         "ld_emails": emails,

@@ -21,7 +21,9 @@ from dirforge.operators import consolidate as CO
 from dirforge.operators import crawl as CR
 from dirforge.operators import extract as X
 from dirforge.operators import history as HI
+from dirforge.operators import overlap
 from dirforge.operators.agreement import feed_agreement as compare_feeds
+from dirforge.operators.boilerplate import site_boilerplate as shared_blocks
 from dirforge.operators.clean import clean_providers as clean_flow
 from dirforge.operators.clean import export_projection, split_address as split_flow
 from dirforge.operators.duplicates import master_duplicates as duplicate_groups
@@ -35,7 +37,8 @@ from dirforge.sources import feeds, pages
 from dirforge.sources.sinks import (read_csv, read_json, replace_table, write_csv_append,
                                     write_json_replace_unless_empty)
 from dirforge.sources.tables import read_table, table_path, vocabulary_terms
-from dirforge.streaming.export import EXPORT_SCHEMA, run_export
+from dirforge.streaming.changes import contact_changes, start_change_log
+from dirforge.streaming.export import EXPORT_SCHEMA, provider_stream, run_export
 
 log = logging.getLogger("dirforge")
 
@@ -244,6 +247,17 @@ def feed_agreement(spark: SparkSession, base: str) -> DataFrame:
     return compare_feeds(_t(spark, base, "feed_records"), provider_history(spark, base))
 
 
+def source_overlap(spark: SparkSession, base: str, summaries: str | None = None) -> DataFrame:
+    """Providers that each two feed sources share, counted from summaries.
+
+    The load's summaries are added to the folder ``summaries`` (a fresh scratch
+    folder by default), and the counts cover all that the folder holds.
+    """
+    summaries = summaries or run_folder(spark, "source-summaries")
+    overlap.summarize_sources(_t(spark, base, "feed_records")).write.mode("append").parquet(summaries)
+    return overlap.source_overlap(spark.read.parquet(summaries))
+
+
 def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Rows of the readable stored feed files; skipped files are warned about."""
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
@@ -416,6 +430,12 @@ def about_text(spark: SparkSession, base: str) -> DataFrame:
     return X.about_text(_features(spark, base))
 
 
+def site_boilerplate(spark: SparkSession, base: str) -> DataFrame:
+    """Menu and footer texts that most pages of a host share."""
+    features = flows.shared_features(_t(spark, base, "snapshot"), MARKERS)
+    return shared_blocks(features, flows.shared_latest(features))
+
+
 def site_pages_extract(spark: SparkSession, base: str) -> DataFrame:
     """Contact, tag and about-link fields of provider site pages."""
     # Other pages are dropped before they are parsed.
@@ -555,6 +575,18 @@ def stream_clean_append(spark: SparkSession, base: str, out: str | None = None)
     return _stream_export(spark, base, out, clean=True)
 
 
+def stream_contact_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Changes of providers' contact data, from records streamed into a change
+    log in the folder ``out`` (a fresh scratch folder by default).
+
+    Progress is kept in the folder ``<out>-progress``: a later call with the
+    same ``out`` goes on after the last record, and late ones correct the log.
+    """
+    out = (out or os.path.join(run_folder(spark, "contact-changes"), "out")).rstrip("/")
+    start_change_log(provider_stream(spark, table_path(base, "provider_records")), out, f"{out}-progress").awaitTermination()
+    return contact_changes(spark, out)
+
+
 def _stream_export(spark: SparkSession, base: str, out: str | None, clean: bool) -> DataFrame:
     out = (out or os.path.join(run_folder(spark, "stream-export"), "out")).rstrip("/")
     return run_export(spark, table_path(base, "provider_records"), out, f"{out}-progress", clean)
