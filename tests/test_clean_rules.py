@@ -74,8 +74,7 @@ def test_split_address(spark, provider_rows, fallback_only):
     df = spark.createDataFrame(rows, "a string, c string, s string, z string")
     parts = C.address_parts("a", "c", "s", "z", fallback_only=fallback_only)
     got = [tuple(r[0]) for r in df.select(parts).collect()]
-    want = [rules.split_address(*r, fallback_only=fallback_only) for r in rows]
-    bad = [(r, g, w) for r, g, w in zip(rows, got, want) if g != w]
+    bad = [(r, g) for r, g in zip(rows, got) if not rules.address_is_split(r, g, fallback_only)]
     assert not bad, bad[:10]
 
 
@@ -91,6 +90,18 @@ def test_split_address_examples(spark):
     assert got == [("9 Elm", "St Winston-Salem")]
 
 
+def test_split_address_by_state_and_zip_examples(spark):
+    # Worked out by hand.
+    want = {"12 Rue, Montréal QC 12345": ("12 Rue", "Montréal", "QC", "12345"), "a, b, c, d NY 10001": ("a, b, c", "d", "NY", "10001"),
+            "PO Box 7 WI 53703": ("PO", "Box 7", "WI", "53703"), "1 Old Mill Road East WI 53703-0001": ("1 Old Mill", "Road East", "WI", "53703-0001"),
+            "Madison WI 53703": ("Madison", "", "WI", "53703"), "St. Paul MN 55101": ("St. Paul", "", "MN", "55101"),
+            "AK 99503": ("", "", "AK", "99503"), "Madison, WI 53703": ("Madison", "", "WI", "53703")}
+    df = spark.createDataFrame([(a,) for a in want], "a string")
+    nothing = F.lit(None).cast("string")
+    got = df.select("a", C.address_parts("a", nothing, nothing, nothing, fallback_only=True)).collect()
+    assert {r[0]: tuple(r[1]) for r in got} == want
+
+
 def test_canonical_tags_string_and_list(spark):
     df = spark.createDataFrame([(" b, a ,b,, ",)], "t string")
     assert df.select(C.canonical_tags("t", df.schema["t"].dataType)).first()[0] == "a, b"
@@ -132,8 +143,7 @@ def test_split_address_on_generated_strings(spark):
         rows.append((body + rnd.choice(ends), None, "ZZ", "00000"))
     df = spark.createDataFrame(rows, "a string, c string, s string, z string")
     got = [tuple(r[0]) for r in df.select(C.address_parts("a", "c", "s", "z")).collect()]
-    want = [rules.split_address(*r) for r in rows]
-    bad = [(r[0], g, w) for r, g, w in zip(rows, got, want) if g != w]
+    bad = [(r[0], g) for r, g in zip(rows, got) if not rules.address_is_split(r, g)]
     assert not bad, bad[:5]
 
 
