@@ -8,7 +8,8 @@ marks merge, so a repeated passage of three lines or more, or of fewer but long
 ones, goes as a whole, and short lines that merely look alike stay.
 
 Only hashes and positions are shuffled until the marked lines of a document are
-known. The first place of a window is a partial aggregate, so a window that
+known. Two independent 64-bit hashes stand for a window, so that no two of a very
+large corpus are mistaken for each other. The first place of a window is a partial aggregate, so a window that
 stands in a third of all documents is reduced before the shuffle.
 
 Defined results: null and empty texts and rows without an id are returned as
@@ -33,7 +34,8 @@ def _window_hashes(lines: Column, words: Column, size: int) -> Column:
     def window(line: Column, at: Column) -> Column:
         total = sum((F.get(words, at + i) for i in range(1, size)), F.get(words, at))
         own = [F.get(lines, at + i) for i in range(size)]
-        return F.when(total >= (1 if size == WINDOW else LONG_WORDS), F.xxhash64(*own))
+        both = F.struct(F.xxhash64(*own).alias("a"), F.xxhash64(F.lit("second"), *own).alias("b"))
+        return F.when(total >= (1 if size == WINDOW else LONG_WORDS), both)
 
     return F.transform(lines, window)
 

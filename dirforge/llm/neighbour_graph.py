@@ -6,7 +6,8 @@ vectors are dealt into shards by hash. Each shard gets a graph: greedy searches
 from a central vector propose neighbours for every vector, and pruning drops a
 proposal that a kept neighbour is clearly nearer to, which leaves edges in
 diverse directions. A beam search answers each query in every shard, and the
-best of all shards win.
+best of all shards win. A shard's task reads its vectors first and then answers
+the queries as they stream by, so it holds one graph and a batch of queries.
 
 The largest inner product becomes the smallest distance by one more coordinate
 that gives all vectors of a shard the same length. Scores are inner products of
@@ -19,6 +20,8 @@ with those of the same length only. Repeated rows count once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,11 +30,12 @@ from pyspark.sql import functions as F
 from dirforge.session import cut_lineage
 from dirforge.workers import ensure_workers_can_import
 
-#: Distinct vectors in a shard, about.
-SHARD_VECTORS = 4000
+#: Distinct vectors in a shard, about. Larger shards are fewer to search, but
+#: take longer to build and need a wider beam for the same recall.
+SHARD_VECTORS = 12_000
 EDGES = 32
 BUILD_BEAM = 48
-SEARCH_BEAM = 64
+SEARCH_BEAM = 160
 #: A proposal goes if a kept neighbour is nearer to it by this factor.
 RELAXED = 1.2
 _BATCH = 256
@@ -121,6 +125,42 @@ class NeighbourGraph:
         return kept
 
 
+class Shard:
+    """The vectors of one shard, which are all taken before any query."""
+
+    def __init__(self, number: int) -> None:
+        self.number = number
+        self.stored: dict[int, tuple[list, list]] = {}
+        self.graphs: dict[int, tuple[NeighbourGraph, np.ndarray, list]] = {}
+
+    def take(self, rows: pa.RecordBatch, count: int) -> Iterator[pa.RecordBatch]:
+        """Store the vectors in ``rows`` and answer its queries."""
+        asked, ids, vectors = (rows.column(i).to_pylist() for i in (1, 2, 3))
+        queries: dict[int, tuple[list, list]] = {}
+        for name, own, vector in zip(asked, ids, vectors):
+            names, same = (self.stored if name is None else queries).setdefault(len(vector), ([], []))
+            names.append(own if name is None else name)
+            same.append(vector)
+        for size, (names, same) in queries.items():
+            if size in self.stored:
+                members, base = self.stored.pop(size)
+                base = np.array(base, dtype=np.float64)
+                self.graphs[size] = NeighbourGraph(base), base, members
+            if size in self.graphs:
+                for first in range(0, len(names), _BATCH):
+                    yield self._answer(size, names[first : first + _BATCH], np.array(same[first : first + _BATCH], dtype=np.float64), count)
+
+    def _answer(self, size: int, names: list[int], queries: np.ndarray, count: int) -> pa.RecordBatch:
+        graph, base, members = self.graphs[size]
+        near = graph.search(np.column_stack((queries, np.zeros(len(queries)))).astype(np.float32), SEARCH_BEAM)
+        found = []
+        for name, query, hits in zip(names, queries, near):
+            hits = hits[hits >= 0]
+            scores = (base[hits] * query).sum(axis=1)
+            found += [(name, members[hits[i]], float(scores[i])) for i in np.argsort(-scores, kind="stable")[:count]]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.list_(pa.int64()), pa.float64()))], ["asked", "ids", "score"])
+
+
 def _usable(vector: Column) -> Column:
     """Not null, not all zero, and every component a finite number."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -141,27 +181,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20) ->
     dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
     sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
 
-    def answer(stored: pa.Table, queries: pa.Table) -> pa.Table:
-        found: list[tuple[int, list, float]] = []
-        matrix = lambda table: np.array(table["embedding"].to_pylist(), dtype=np.float64)
-        lengths = [np.array([len(v) for v in t["embedding"]], dtype=np.int64) for t in (stored, queries)]
-        for size in np.intersect1d(*lengths):
-            own, wanted = (t.filter(pa.array(n == size)) for t, n in zip((stored, queries), lengths))
-            base, points = matrix(own), matrix(wanted)
-            graph, members, names = NeighbourGraph(base), own["ids"].to_pylist(), wanted["asked"].to_pylist()
-            for first in range(0, len(points), _BATCH):
-                some = points[first : first + _BATCH]
-                near = graph.search(np.column_stack((some, np.zeros(len(some)))).astype(np.float32), SEARCH_BEAM)
-                for name, query, hits in zip(names[first:], some, near):
-                    hits = hits[hits >= 0]
-                    scores = (base[hits] * query).sum(axis=1)
-                    best = np.argsort(-scores, kind="stable")[: count + 1]
-                    found += [(name, members[hits[i]], float(scores[i])) for i in best]
-        return pa.table([pa.array(c, t) for c, t in zip(
-            zip(*found) if found else ((), (), ()), (pa.int64(), pa.list_(pa.int64()), pa.float64()))], ["asked", "ids", "score"])
-
-    best = (sent.groupBy("shard").cogroup(dealt.groupBy("shard"))
-            .applyInArrow(lambda queries, stored: answer(stored, queries), "asked long, ids array<long>, score double"))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1).tolist(), len(numbers)]
+            for first, last in zip(cuts[:-1], cuts[1:]):
+                if shard is None or shard.number != numbers[first]:
+                    shard = Shard(int(numbers[first]))
+                yield from shard.take(batch.slice(first, last - first), count + 1)
+
+    rows_of = lambda table, *columns: table.select("shard", *columns, "embedding")
+    both = rows_of(dealt, F.lit(None).cast("long").alias("asked"), "ids").unionByName(
+        rows_of(sent, "asked", F.lit(None).cast("array<long>").alias("ids")))
+    # Vectors have no ``asked``, so they come before all queries.
+    best = (both.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "asked", "ids")
+            .mapInArrow(answer, "asked long, ids array<long>, score double"))
     order = [F.col("score").desc(), F.col("vec_id")]
     best = (best.select("asked", "score", F.explode("ids").alias("vec_id"))
             .withColumn("turn", F.row_number().over(Window.partitionBy("asked").orderBy(*order)))
