@@ -40,7 +40,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word runs:
-    the one with the smallest id."""
+    the one with the smallest id. Rows that share an id are one document and
+    stay or go together; rows without an id stay."""
     groups = similar_documents(docs, size=5, percent=80)
     copies = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
