@@ -23,6 +23,7 @@ from dirforge.operators import extract as X
 from dirforge.operators import history as HI
 from dirforge.operators import overlap
 from dirforge.operators.agreement import feed_agreement as compare_feeds
+from dirforge.operators.audit import load_audit as audit_load
 from dirforge.operators.boilerplate import site_boilerplate as shared_blocks
 from dirforge.operators.clean import clean_providers as clean_flow
 from dirforge.operators.clean import export_projection, split_address as split_flow
@@ -30,6 +31,7 @@ from dirforge.operators.duplicates import master_duplicates as duplicate_groups
 from dirforge.operators.features import page_features as parse_pages
 from dirforge.operators.matches import provider_matches as probable_matches
 from dirforge.operators.refetch import refetch_schedule as plan_refetches
+from dirforge.operators.search import provider_search as rank_providers
 from dirforge.operators.trust import trusted_contacts as choose_contacts
 from dirforge.plans import flows
 from dirforge.session import run_folder
@@ -135,6 +137,12 @@ def providers_by_state_and_tag(spark: SparkSession, base: str) -> DataFrame:
     return HI.providers_by_state_and_tag(_t(spark, base, "provider_records"))
 
 
+def provider_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten providers whose description fits each directory term best."""
+    terms = _t(spark, base, "vocabulary").where(F.col("list") == "tag")
+    return rank_providers(_t(spark, base, "provider_records"), terms)
+
+
 # ----- feed consolidation ----------------------------------------------------
 
 def phone_digits(spark: SparkSession, base: str) -> DataFrame:
@@ -263,6 +271,11 @@ def scan_feeds(spark: SparkSession, base: str) -> DataFrame:
     return feeds.scan_feeds(_t(spark, base, "feed_files"))
 
 
+def load_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the feed files that a load lost, changed, repeated or made up."""
+    return audit_load(feeds.scan_feeds(_t(spark, base, "feed_files")), _t(spark, base, "loaded_rows"))
+
+
 def master_list_from_files(spark: SparkSession, base: str,
                            out: str | None = None) -> DataFrame:
     """The master list built from the readable stored feed files.
