@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dirforge.functions.urls import url_key
 from dirforge.operators.extract import about_text_col
 from dirforge.session import checkpoint_counted, cut_lineage
-from dirforge.sources.pages import fetch_failures
+from dirforge.sources.pages import fetch_failures, is_success
 
 
 def reachable_listings(starts: DataFrame, latest: DataFrame, next_links: DataFrame) -> DataFrame:
@@ -254,6 +254,24 @@ def failures_by_stage(requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     return requests.join(failed, "url_key").groupBy("seed", "stage").agg(F.sum("n").alias("n"))
 
 
+def partial_providers(profiles: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Profiles whose website was asked for but has no page, and why.
+
+    ``profiles`` comes from ``attach_sites``; ``attempts`` logs every try to fetch
+    an address. The reason is that of the newest failure. Failures are reduced
+    per address first, so a site that was tried very often, or is shared by very
+    many profiles, costs no more.
+    """
+    failed = attempts.where(F.col("status").isNull() | ~is_success())
+    newest = F.max(F.struct("sent_at", "attempt_id", "error", "status")).alias("last")
+    failures = (failed.groupBy(url_key("request_url").alias("site")).agg(F.count(F.lit(1)).alias("failures"), newest))
+    reason = F.coalesce("last.error", F.concat(F.lit("HTTP "), F.col("last.status").cast("string")))
+    lacking = profiles.where(F.col("redirect_url").isNotNull() & F.col("site_page_id").isNull())
+    return lacking.join(failures, url_key("redirect_url") == F.col("site"), "left").select(
+        "page_id", "source_url", F.coalesce("name", F.lit("Unknown")).alias("name"), F.col("redirect_url").alias("request_url"),
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"), reason.alias("reason"))
+
+
 def resolved_email():
     return F.when(F.col("site_page_id").isNull(), F.lit(None).cast("string")) \
         .when(F.col("body_email").isNotNull(), F.col("body_email")) \

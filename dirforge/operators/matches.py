@@ -33,10 +33,6 @@ _ACCENTED = [c for c in map(chr, range(0xC0, 0x180)) if unicodedata.decompositio
 _PLAIN = [unicodedata.normalize("NFD", c)[0] for c in _ACCENTED]
 
 
-def _or_null(value: Column, valid: Column) -> Column:
-    return F.when(valid, value)
-
-
 def comparable_fields(raw: DataFrame) -> dict[str, Column]:
     """Each field as an array: the value to compare, then a coarser part of it.
 
@@ -53,11 +49,11 @@ def comparable_fields(raw: DataFrame) -> dict[str, Column]:
     house = F.regexp_extract(address, r"^\s*(\d+)\s", 1)
     email = clean_email("email")
     return {
-        "phone": _or_null(F.array(digits, F.right(digits, F.lit(7))), F.length(digits) >= 7),
-        "email": _or_null(F.array(email, F.substring_index(email, "@", -1)), email != ""),
-        "website": _or_null(F.array(site, F.substring_index(site, "/", 1)), site.contains(".")),
-        "address": _or_null(F.array(F.concat_ws(" ", F.nullif(house, F.lit("")), zipcode), zipcode), zipcode != ""),
-        "name": _or_null(F.array(name, F.regexp_replace(name, " .*", "")), name != ""),
+        "phone": F.when(F.length(digits) >= 7, F.array(digits, F.right(digits, F.lit(7)))),
+        "email": F.when(email != "", F.array(email, F.substring_index(email, "@", -1))),
+        "website": F.when(site.contains("."), F.array(site, F.substring_index(site, "/", 1))),
+        "address": F.when(zipcode != "", F.array(F.concat_ws(" ", F.nullif(house, F.lit("")), zipcode), zipcode)),
+        "name": F.when(name != "", F.array(name, F.regexp_replace(name, " .*", ""))),
     }
 
 

@@ -503,6 +503,11 @@ def join_sites(spark: SparkSession, base: str) -> DataFrame:
         "page_id", "source_url", "site_page_id", "website_link")
 
 
+def partial_providers(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles that lack their website's data, and why its fetch failed."""
+    return CR.partial_providers(_profiles_with_sites(spark, base), _t(spark, base, "fetch_log"))
+
+
 def resolve_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Each profile's email, phone and social links by the crawl's precedence."""
     return _profiles_with_sites(spark, base).select(
