@@ -12,6 +12,7 @@ rules decide. Labels of 0 and 1 count; others and nulls are passed over.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Texts with a lower calibrated probability of good quality are rejected.
 KEEP_FROM = 0.3
-#: Most labelled rows that one fit uses; their texts pass through the driver.
+#: Most labelled rows that one fit uses, since one task holds their texts.
 TRAIN_ROWS = 3000
 SLOTS = 1 << 17
 
@@ -163,14 +164,27 @@ def _calibrate(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most_rows: int = TRAIN_ROWS) -> QualityModel | None:
-    """Fit on at most ``most_rows`` labelled rows, chosen by a hash of their id."""
+    """Fit on at most ``most_rows`` labelled rows, chosen by a hash of their id.
+
+    One task does the fitting, so the driver never holds the texts' features.
+    """
+    ensure_workers_can_import(docs.sparkSession)
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-            .limit(most_rows).select("text", "quality").toArrow())
-    return fit_quality(rows["text"].to_pylist(), rows["quality"].to_numpy())
+            .limit(most_rows).select("text", F.col("quality").cast("long").alias("quality")).coalesce(1))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            table = pa.Table.from_batches(parts)
+            model = fit_quality(table["text"].to_pylist(), table["quality"].to_numpy())
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    found = rows.mapInArrow(fit, "model binary").first()
+    return pickle.loads(found.model) if found else None
 
 
 def _verdicts(block: ta.TextBlock, model: QualityModel | None) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
