@@ -10,8 +10,10 @@ cost far more than the few frequent ones are worth, so they are found first:
    cut into tiles. A tile that many pairs fall into is counted by direct address;
    pairs of all other tiles are kept as sorted coordinates with their numbers.
 3. Frequent pairs are marked and ranked in turn and paired with the next word,
-   which gives runs of three, and so on.
-4. In a last pass the marked runs are counted by their words.
+   which gives runs of three, and so on up to one word less than the longest.
+4. In a last pass the marked runs are counted by their words, and with them the
+   longest runs whose parts are all marked. Few runs get that far, so a pass to
+   mark the frequent ones of them first would cost more than it spares.
 
 Steps 2 and 3 tell runs apart by 64-bit hashes. Runs that share a hash or a bit
 only add to each other, so no frequent one is missed, and step 4 is exact.
@@ -216,16 +218,19 @@ def _count_runs(texts: DataFrame, size: int, known) -> DataFrame:
 
 
 def _count_marked(texts: DataFrame, known) -> DataFrame:
-    """``lang``, ``phrase`` and exact ``n`` of the marked runs."""
+    """``lang``, ``phrase`` and exact ``n`` of the marked runs, and of the longest
+    whose parts are marked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = known.value[0]
         for words, languages in _word_blocks(batches):
             for size in range(2, LONGEST + 1):
                 places, begin, last = words.runs(size, marks)
                 hashes = joined(begin, last)
-                good = marks.has(hashes)
-                _, first, counts = np.unique(hashes[good], return_index=True, return_counts=True)
-                places = places[good][first]
+                if size < LONGEST:
+                    good = marks.has(hashes)
+                    places, hashes = places[good], hashes[good]
+                _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+                places = places[first]
                 yield pa.RecordBatch.from_arrays(
                     [languages.take(pa.array(words.text[places])), _strings(words.strings(places, size)), pa.array(counts)],
                     ["lang", "phrase", "n"])
@@ -257,7 +262,7 @@ def count_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     frequent = words.where(F.col("n") >= least)
     marks, ranks = Marks(), {}
     ranks[1] = _learn(frequent, marks)
-    for size in range(2, LONGEST + 1):
+    for size in range(2, LONGEST):
         known = spark.sparkContext.broadcast((marks, ranks))
         runs = cut_lineage(_count_runs(texts, size, known).where(F.col("n") >= least), "word-runs")
         ranks[size] = _learn(runs, marks)

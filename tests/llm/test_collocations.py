@@ -55,6 +55,14 @@ def test_equals_a_plain_count(docs, least, best):
     assert {tuple(r) for r in got.collect()} == _expected(docs, least, best)
 
 
+def test_longest_runs_are_counted_in_the_last_pass(docs, monkeypatch):
+    sizes, count = [], co._count_runs
+    monkeypatch.setattr(co, "_count_runs", lambda texts, size, known: sizes.append(size) or count(texts, size, known))
+    phrases = co.count_phrases(docs, least=4)[0].collect()
+    assert sizes == [2, 3]
+    assert any(r.phrase.count(" ") == 3 for r in phrases) and min(r.n for r in phrases) >= 4
+
+
 def test_dense_tiles_and_sorted_pairs_count_alike():
     rng = np.random.default_rng(1)
     hashes = rng.integers(0, 2**64, 3000, dtype=np.uint64)
