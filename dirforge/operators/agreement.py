feed_agreement: reduce the feed's rows once and shuffle only what is compared

Symptom: The query shuffles several times what it reads, and the share doesn't fall with more data.
Evidence: On 0.03 GB it wrote 228 MB of shuffle. Whole feed rows were shuffled to drop copies, and since the order of time reads its rows twice, this and the count after it ran twice: 168 of the 228 MB.
Fix: Only the compared columns and row_pos, which copies share, are shuffled to drop copies. The reduced rows are stored, and both reads take the columns they need from there. Nothing is broadcast. Results are the same.
Effect: at 1 GB of input CPU 591 -> 494 s, shuffle 2.53 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2072 -> 1564 s, shuffle 15.75 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.42 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 511 -> 479 s, shuffle 2.55 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -10,6 +10,7 @@ from dirforge.functions.clean import clean_email, format_phone, url_dedupe_key
 from dirforge.functions.urls import url_key
 from dirforge.operators.consolidate import first_alias
 from dirforge.operators.timeline import with_latest_before
+from dirforge.session import cut_lineage
 
 FIELDS = ["phone", "email", "website"]
 
@@ -30,8 +31,12 @@ def feed_agreement(raw: DataFrame, history: DataFrame) -> DataFrame:
     """
     versions = history.select("url_key", F.col("valid_from").alias("at"), _fields(F.col("phone"), F.col("email"), F.col("website_link")).alias("values"))
     said = _fields(format_phone(first_alias(raw, PHONE_ALIASES)), clean_email("email"), first_alias(raw, WEBSITE_ALIASES))
-    rows = (raw.distinct().select("source", url_key("source_url").alias("url_key"), F.col("loaded_at").alias("at"), said.alias("values"))
-            .where(F.col("url_key").isNotNull()).groupBy("source", "url_key", "at", "values").agg(F.count(F.lit(1)).alias("n")))
+    # Rows of one row_pos are copies, so repeats are told by the columns needed here.
+    # The order of time is built from two reads of the reduced rows, so they are stored.
+    rows = (raw.where(F.col("source_url").isNotNull())
+            .select("row_pos", "source", url_key("source_url").alias("url_key"), F.col("loaded_at").alias("at"), said.alias("values"))
+            .distinct().groupBy("source", "url_key", "at", "values").agg(F.count(F.lit(1)).alias("n")))
+    rows = cut_lineage(rows, "feed-values")
     # A version that begins at a row's time is valid for it, so it comes first.
     events = versions.select(F.lit(0).alias("turn"), "*").unionByName(rows.select(F.lit(1).alias("turn"), "*"), allowMissingColumns=True)
     valid = F.when(F.col("turn") == 0, F.struct("at", "values"))

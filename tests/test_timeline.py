@@ -112,3 +112,19 @@ def test_feed_agreement_spreads_a_hot_provider(spark):
                                     "url_key string, valid_from timestamp, phone string, email string, website_link string")
     until = 31 * 216
     assert [tuple(r) for r in feed_agreement(raw, history).collect()] == [("s", "phone", 20_000, until, 20_000 - until)]
+
+
+def test_feed_agreement_reduces_the_feed_once(spark):
+    # Made up: a row that comes twice, an equal one of another record, and rows
+    # without an address, a value or a version.
+    day = lambda n: datetime(2026, 1, n)
+    raw = spark.createDataFrame(
+        [(1, "s", "http://h/p#a", "6085550101", day(5)), (1, "s", "http://h/p#a", "6085550101", day(5)), (2, "s", "http://h/p", "608 555 0101", day(5)),
+         (3, "s", None, "6085550101", day(5)), (4, "s", "http://h/p", None, day(5)), (5, "s", "http://h/p", "", day(5)), (6, "s", "http://h/p", "6085550101", day(1)),
+         (7, "s", "http://h/q", "6085550101", day(5))],
+        "row_pos long, source string, source_url string, phone_number string, loaded_at timestamp").withColumn("email", F.lit(None).cast("string"))
+    history = spark.createDataFrame([("http://h/p", day(2), "(608) 555-0101", None, None)],
+                                    "url_key string, valid_from timestamp, phone string, email string, website_link string")
+    got = feed_agreement(raw, history)
+    assert [tuple(r) for r in got.collect()] == [("s", "phone", 2, 2, 0)]
+    assert "phone_number" not in got._jdf.queryExecution().optimizedPlan().toString()
